@@ -9,27 +9,12 @@ from pyspark.sql import types as T
 from evfleet.functions.numbers import parse_decimal
 from evfleet.functions.text import ascii_digits, strip_unicode
 
-_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-_JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+_POINT_SCHEMA = T.StructType([T.StructField("coordinates", T.ArrayType(T.StringType()))])
 
 
-def _coordinate(element: Column) -> tuple[Column, Column]:
-    """One coordinate: a JSON number, or a string holding a decimal number."""
-    kind = F.schema_of_variant(element)
-    as_text = F.try_variant_get(element, "$", "string")
-    text = F.when(kind == "STRING", ascii_digits(strip_unicode(as_text)))
-    from_text, text_over = parse_decimal(text, 6, 1000, 9)
-    number = F.when(
-        kind.rlike(_NUMBER_KINDS),
-        F.try_variant_get(element, "$", "decimal(38,20)"),
-    )
-    rounded = F.round(number, 6)
-    number_fits = number.isNotNull() & (F.abs(rounded) < F.lit(1000))
-    from_number = F.when(number_fits, rounded.cast(T.DecimalType(9, 6)))
-    number_over = kind.rlike(_NUMBER_KINDS) & ~number_fits
-    value = F.coalesce(from_number, from_text)
-    over = F.coalesce(number_over, F.lit(False)) | F.coalesce(text_over, F.lit(False))
-    return value, over
+def _coordinate(text: Column) -> tuple[Column, Column]:
+    """One coordinate given as text: a JSON number's text, or a string's."""
+    return parse_decimal(ascii_digits(strip_unicode(text)), 6, 1000, 9)
 
 
 def decode_point(c: Column) -> tuple[Column, Column, Column]:
@@ -41,23 +26,23 @@ def decode_point(c: Column) -> tuple[Column, Column, Column]:
     three coordinates, a null or non-numeric coordinate, invalid JSON) gives
     NULL for both. Values are rounded half away from zero to six places; if
     either reaches 1000 in magnitude both are NULL and out_of_range is true.
+
+    The JSON reader returns each coordinate as text (a number as its JSON
+    text, a string as its content), so both go through the same decimal
+    parser, and booleans, objects and nulls fail it. Single quotes, which
+    JSON does not allow, are refused.
     """
-    body = F.regexp_replace(c, _JSON_SPACE, "")
-    parsed = F.try_parse_json(c)
-    is_object = (
-        body.startswith("{")
-        & body.endswith("}")
-        & F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    )
-    coords = F.try_variant_get(parsed, "$.coordinates", "array<variant>")
-    usable = is_object & F.coalesce(F.size(coords) == 2, F.lit(False))
+    body = F.btrim(c, F.lit(" \t\n\r"))
+    framed = body.startswith("{") & body.endswith("}")
+    parsed = F.from_json(c, _POINT_SCHEMA, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    coords = parsed["coordinates"]
+    usable = framed & F.coalesce(F.size(coords) == 2, F.lit(False))
     lon, lon_over = _coordinate(F.get(coords, 0))
     lat, lat_over = _coordinate(F.get(coords, 1))
-    both = usable & lat.isNotNull() & lon.isNotNull()
-    out_of_range = usable & (lat_over | lon_over) & (
-        (lat.isNotNull() | lat_over) & (lon.isNotNull() | lon_over)
-    )
-    keep = both & ~out_of_range
+    parsed_lat = lat.isNotNull() | lat_over
+    parsed_lon = lon.isNotNull() | lon_over
+    out_of_range = usable & parsed_lat & parsed_lon & (lat_over | lon_over)
+    keep = usable & lat.isNotNull() & lon.isNotNull()
     null = F.lit(None).cast(T.DecimalType(9, 6))
     latitude = F.when(keep, lat).otherwise(null)
     longitude = F.when(keep, lon).otherwise(null)

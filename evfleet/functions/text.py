@@ -9,14 +9,19 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space (spaces, tabs, no-break
-# spaces, ideographic spaces, ...), as Python's str.strip() removes them.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+@lru_cache(maxsize=1)
+def unicode_space() -> str:
+    """Every white-space character (spaces, tabs, no-break spaces, ...).
+
+    Built by rule from the Unicode database: the characters Python's
+    str.strip() removes.
+    """
+    return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
 
 
 def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (no regex)."""
+    return F.btrim(c, F.lit(unicode_space()))
 
 
 def is_blank(c: Column) -> Column:

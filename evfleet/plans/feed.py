@@ -9,7 +9,7 @@ is a violation, and one violation rejects its document's whole load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evfleet.functions.ev_type import canonical_ev_type, ev_type_in_domain
@@ -156,52 +156,58 @@ def violations_per_document(checked: DataFrame, id_col: str = "file_id") -> Data
 
     One pass over the checked entries; counts combine map-side.
     """
-    n_hits = sum(
-        (F.coalesce(F.col(flag), F.lit(False)).cast("long") for flag, _, _ in VIOLATION_FLAGS),
-        F.lit(0).cast("long"),
-    )
     return checked.groupBy(id_col).agg(
-        F.count(F.lit(1)).alias("entries"), F.sum(n_hits).alias("violations")
+        F.count(F.lit(1)).alias("entries"), F.sum(_violation_count()).alias("violations")
     )
 
 
 # ------------------------------------------------------- one entry per key
 
 
+def _violation_count() -> Column:
+    return sum(
+        (F.coalesce(F.col(flag), F.lit(False)).cast("long") for flag, _, _ in VIOLATION_FLAGS),
+        F.lit(0).cast("long"),
+    )
+
+
 def latest_entries(checked: DataFrame, id_col: str = "file_id") -> DataFrame:
     """Per document, the last entry of each non-NULL key, with its values.
 
-    Keys compare as exact text. Entries with a NULL key all stay. Output:
-    ``id_col``, ord (of the kept entry), first_ord (first entry of the
-    key), repeated_entries, and the 17 record columns.
+    Keys compare as exact text. Entries with a NULL key all stay, each in
+    a group of its own. Output: ``id_col``, ord (of the kept entry),
+    first_ord (first entry of the key), repeated_entries, violations (of
+    all the group's entries) and the 17 record columns.
 
-    The per-key reduction is an aggregate (``max_by``), so a key that holds
-    a large share of the entries is combined map-side before the shuffle.
+    The reduction is one aggregate (``max_by``), so a key holding a large
+    share of the entries is combined map-side before the shuffle, and the
+    document totals (``document_totals``) come from the same shuffle.
     """
-    keyed = checked.filter(F.col("dol_vehicle_id").isNotNull())
     payload = F.struct(*[F.col(c) for c in RECORD_COLUMNS[1:]])
-    reduced = keyed.groupBy(id_col, "dol_vehicle_id").agg(
+    solo = F.when(F.col("dol_vehicle_id").isNull(), F.col("ord")).alias("_solo")
+    reduced = checked.groupBy(id_col, "dol_vehicle_id", solo).agg(
         F.max("ord").alias("ord"),
         F.min("ord").alias("first_ord"),
         F.count(F.lit(1)).alias("repeated_entries"),
+        F.sum(_violation_count()).alias("violations"),
         F.max_by(payload, F.col("ord")).alias("v"),
     )
-    kept_keyed = reduced.select(
+    return reduced.select(
         id_col,
         "ord",
         "first_ord",
         "repeated_entries",
+        "violations",
         "dol_vehicle_id",
         *[F.col("v")[c].alias(c) for c in RECORD_COLUMNS[1:]],
     )
-    kept_null = checked.filter(F.col("dol_vehicle_id").isNull()).select(
-        id_col,
-        "ord",
-        F.col("ord").alias("first_ord"),
-        F.lit(1).cast("long").alias("repeated_entries"),
-        *RECORD_COLUMNS,
+
+
+def document_totals(kept: DataFrame, id_col: str = "file_id") -> DataFrame:
+    """(``id_col``, entries, violations) from ``latest_entries`` output."""
+    return kept.groupBy(id_col).agg(
+        F.sum("repeated_entries").alias("entries"), F.sum("violations").alias("violations")
     )
-    return kept_keyed.unionByName(kept_null)
 
 
 def latest_entry_per_vehicle_at(spark: SparkSession, root: str) -> DataFrame:
