@@ -9,10 +9,11 @@ position. Field order, extra fields and missing fields vary per document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evfleet.schema import SOURCE_FIELDS
+from evfleet.sources.tables import read_table
 
 
 def is_visible(descriptor: Column) -> Column:
@@ -115,3 +116,13 @@ SELECT e.file_id, e.ord,
 FROM e LEFT JOIN p ON p.file_id = e.file_id
 """
 )
+
+
+def resolve_feed_header_at(spark: SparkSession, root: str) -> DataFrame:
+    """The header map of every landed document under ``root``."""
+    return resolve_feed_header(read_table(spark, root, "feed_files"))
+
+
+def extract_raw_fields_at(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 raw fields of every distinct landed entry under ``root``."""
+    return extract_raw_fields(read_table(spark, root, "feed_files"), read_table(spark, root, "feed_rows"))
