@@ -47,6 +47,9 @@ def _unicode_digit_table() -> tuple[str, str]:
 
 
 def ascii_digits(c: Column) -> Column:
-    """Replace every Unicode decimal digit by its ASCII digit."""
+    """Replace every Unicode decimal digit by its ASCII digit.
+
+    Pure ASCII text (as many characters as bytes) skips the table lookup.
+    """
     src, dst = _unicode_digit_table()
-    return F.translate(c, src, dst)
+    return F.when(F.length(c) == F.octet_length(c), c).otherwise(F.translate(c, src, dst))

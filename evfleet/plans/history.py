@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evfleet.functions.time import utc_wall_clock
 from evfleet.plans.feed import checked_entries, document_totals, latest_entries
 from evfleet.schema import RECORD_COLUMNS, TABLE_COLUMNS, UPDATE_COLUMNS
 from evfleet.sources.tables import read_table
@@ -51,11 +52,6 @@ def accepted_kept_entries(feed_files: DataFrame, kept: DataFrame) -> DataFrame:
     return kept.join(status.select("file_id", "fetched_at"), "file_id")
 
 
-def _utc_ntz(c: Column) -> Column:
-    """An instant as its UTC wall-clock TIMESTAMP_NTZ, whatever the session zone."""
-    return F.to_timestamp_ntz(F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-
-
 def key_versions(registrations: DataFrame, kept: DataFrame) -> DataFrame:
     """Every version of every non-NULL key, with the previous version.
 
@@ -142,7 +138,7 @@ def registration_history(registrations: DataFrame, kept: DataFrame) -> DataFrame
     ).select(
         "dol_vehicle_id",
         F.when(F.col("_src") == 0, F.col("created_at"))
-        .otherwise(_utc_ntz(F.col("fetched_at")))
+        .otherwise(utc_wall_clock(F.col("fetched_at")))
         .alias("valid_from"),
         "file_id",
         "_src",
@@ -230,14 +226,14 @@ def replayed_table(registrations: DataFrame, kept: DataFrame, feed_files: DataFr
             F.coalesce(F.col("id"), F.col("offset") + 1 + F.col("first_ord")).alias("id"),
             "dol_vehicle_id",
             *[F.col("v")[c].alias(c) for c in UPDATE_COLUMNS],
-            F.coalesce(F.col("stored_created_at"), _utc_ntz(F.col("first.fetched_at"))).alias("created_at"),
+            F.coalesce(F.col("stored_created_at"), utc_wall_clock(F.col("first.fetched_at"))).alias("created_at"),
         )
     )
     stored_null = registrations.filter(F.col("dol_vehicle_id").isNull()).select(*TABLE_COLUMNS)
     new_null = kept.filter(F.col("dol_vehicle_id").isNull()).join(offsets, "file_id").select(
         (F.col("offset") + 1 + F.col("ord")).alias("id"),
         *[F.col(c) for c in RECORD_COLUMNS],
-        _utc_ntz(F.col("fetched_at")).alias("created_at"),
+        utc_wall_clock(F.col("fetched_at")).alias("created_at"),
     )
     return keyed.select(*TABLE_COLUMNS).unionByName(stored_null).unionByName(new_null)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evfleet.operators.impute import fit_levels, fit_vote_levels, mean_stat, median_stat, predict_levels
+from evfleet.operators.impute import fit_levels, fit_vote_levels, median_stat, predict_levels
 from evfleet.schema import EV_TYPES
 from evfleet.sources.tables import read_table
 

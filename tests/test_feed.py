@@ -133,6 +133,7 @@ def test_point_cases(spark):
 
 
 def test_envelope_header_example(spark):
+    # made-up header and entries for the test
     cols = [(":sid", ["hidden"]), ("dol_vehicle_id", None), (None, None),
             ("county", ["hidden", "other"]), ("geocoded_column", None)]
     files = spark.createDataFrame(
@@ -153,6 +154,7 @@ def test_envelope_header_example(spark):
 
 
 def test_latest_entry_keeps_null_keys(spark):
+    # made-up entries for the test
     rows = spark.createDataFrame(
         [(1, 0, ["D", "King"]), (1, 1, ["D", "Clark"]), (1, 2, [None, "X"]), (1, 3, [None, "Y"]),
          (1, 4, [" D", "Z"])],

@@ -21,6 +21,7 @@ FIELDS = ["dol_vehicle_id", "county", "electric_range", "ev_type"]
 
 
 def _docs(spark):
+    # made-up documents for the test
     return feed(
         spark,
         [
@@ -61,6 +62,7 @@ def test_two_loads_then_a_rejected_one(spark):
 
 
 def test_last_entry_wins_or_strict_rejects(spark):
+    # made-up document for the test
     files, rows = feed(spark, [(1, T1, FIELDS, [("D", "King", "1", None), ("D", "Clark", "2", None)])])
     store = SnapshotStore(spark, fresh_dir(spark, "t-dup"))
     ensure_table(store)

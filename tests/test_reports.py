@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from evfleet.plans import reports
 from evfleet.schema import BEV, REGISTRATION_SCHEMA
@@ -36,7 +35,7 @@ def test_report_matches_sql(spark, request, which, job, sql, ordered):
 
 
 def _table(spark, rows):
-    """Registration rows from (county, state, utility, ev_type, range, zip, msrp)."""
+    """Made-up registration rows from (county, state, utility, ev_type, range, zip, msrp)."""
     full = []
     for i, (county, state, utility, ev_type, rng, zip_code, msrp) in enumerate(rows, 1):
         full.append(
