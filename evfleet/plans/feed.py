@@ -16,7 +16,7 @@ from evfleet.functions.ev_type import canonical_ev_type, ev_type_in_domain
 from evfleet.functions.numbers import parse_int32, parse_price
 from evfleet.functions.points import decode_point
 from evfleet.schema import RECORD_COLUMNS, SOURCE_FIELDS, TEXT_FIELDS
-from evfleet.sources.header import extract_raw_fields
+from evfleet.sources.header import EXTRACT_RAW_FIELDS_SQL, extract_raw_fields
 from evfleet.sources.tables import read_table
 
 # Violation flags kept beside the normalized values: (flag, field, reason).
@@ -213,3 +213,17 @@ def document_totals(kept: DataFrame, id_col: str = "file_id") -> DataFrame:
 def latest_entry_per_vehicle_at(spark: SparkSession, root: str) -> DataFrame:
     kept = latest_entries(checked_entries_at(spark, root))
     return kept.select("file_id", "ord", "dol_vehicle_id", "repeated_entries")
+
+
+# The kept entry per vehicle in plain SQL over ``feed_files`` and ``feed_rows``
+# (the key is raw text, so no cleaning is involved).
+LATEST_ENTRY_PER_VEHICLE_SQL = (
+    "WITH raw AS ("
+    + EXTRACT_RAW_FIELDS_SQL
+    + """)
+SELECT file_id, MAX(ord) AS ord, dol_vehicle_id, COUNT(*) AS repeated_entries
+FROM raw WHERE dol_vehicle_id IS NOT NULL GROUP BY file_id, dol_vehicle_id
+UNION ALL
+SELECT file_id, ord, dol_vehicle_id, 1 AS repeated_entries FROM raw WHERE dol_vehicle_id IS NULL
+"""
+)

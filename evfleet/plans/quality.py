@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from evfleet.functions.text import is_blank, strip_unicode
 from evfleet.plans.feed import checked_entries
 from evfleet.schema import SOURCE_FIELDS, UPDATE_COLUMNS
-from evfleet.sources.header import EXTRACT_RAW_FIELDS_SQL, extract_raw_fields, resolve_feed_header
+from evfleet.sources.header import (
+    EXTRACT_RAW_FIELDS_SQL,
+    RESOLVE_FEED_HEADER_SQL,
+    extract_raw_fields,
+    resolve_feed_header,
+)
 from evfleet.sources.tables import read_table
 
 # Unicode white space (Python's str.strip() set) as a regular-expression
@@ -456,3 +461,36 @@ SELECT raw.file_id, raw.ord, raw.dol_vehicle_id AS raw_value,
          AS trimmed_matches_stored
 FROM raw WHERE raw.dol_vehicle_id IS NOT NULL AND NOT regexp_full_match(raw.dol_vehicle_id, '[0-9]+')
 """)
+
+_SOURCE_FIELD_LIST = ", ".join(f"'{f}'" for f in SOURCE_FIELDS)
+
+HEADER_DRIFT_SQL = (
+    "WITH h AS ("
+    + RESOLVE_FEED_HEADER_SQL
+    + """), p AS (
+  SELECT h.file_id, h.field, h.position,
+         LAG(h.position) OVER (PARTITION BY h.field ORDER BY f.fetched_at, f.file_id) AS previous_position,
+         ROW_NUMBER() OVER (PARTITION BY h.field ORDER BY f.fetched_at, f.file_id) AS rn
+  FROM h JOIN feed_files f ON f.file_id = h.file_id
+), known AS (
+  SELECT file_id, field,
+         CASE WHEN position IS NULL AND previous_position IS NOT NULL THEN 'missing'
+              WHEN position IS NOT NULL AND previous_position IS NULL THEN 'added'
+              WHEN position <> previous_position THEN 'moved' END AS status,
+         position, previous_position
+  FROM p WHERE rn > 1
+), d AS (
+  SELECT file_id, UNNEST(columns) AS c, UNNEST(range(len(columns))) AS pos FROM feed_files
+)
+SELECT * FROM known WHERE status IS NOT NULL
+UNION ALL
+SELECT file_id, c.fieldName AS field, 'unknown' AS status, MAX(pos)::INTEGER AS position,
+       NULL::INTEGER AS previous_position
+FROM d
+WHERE c.fieldName IS NOT NULL AND NOT coalesce(c.flags = ['hidden'], false)
+  AND c.fieldName NOT IN ("""
+    + _SOURCE_FIELD_LIST
+    + """) AND NOT starts_with(c.fieldName, ':')
+GROUP BY file_id, c.fieldName
+"""
+)

@@ -168,3 +168,9 @@ def test_latest_entry_keeps_null_keys(spark):
     kept = feed.latest_entries(feed.checked_entries(files, rows))
     got = sorted((r.ord, r.dol_vehicle_id, r.county, r.repeated_entries, r.first_ord) for r in kept.collect())
     assert got == [(1, "D", "Clark", 2, 0), (2, None, "X", 1, 2), (3, None, "Y", 1, 3), (4, " D", "Z", 1, 4)]
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_latest_entry_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same_rows(feed.latest_entry_per_vehicle_at(spark, root), duckdb_rows(root, feed.LATEST_ENTRY_PER_VEHICLE_SQL))

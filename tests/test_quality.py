@@ -18,6 +18,7 @@ CASES = [
     (quality.vin_prefix_conflicts_at, quality.VIN_PREFIX_CONFLICTS_SQL),
     (quality.zip_coordinate_conflicts_at, quality.ZIP_COORDINATE_CONFLICTS_SQL),
     (quality.null_key_reappends_at, quality.NULL_KEY_REAPPENDS_SQL),
+    (quality.header_drift_at, quality.HEADER_DRIFT_SQL),
 ]
 
 
