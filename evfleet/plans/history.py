@@ -120,8 +120,8 @@ def _feed(spark: SparkSession, root: str):
 
 
 def vehicle_change_log_at(spark: SparkSession, root: str) -> DataFrame:
-    files, checked, reg = _feed(spark, root)
-    return change_log(reg, accepted_kept_entries(files, checked))
+    files, kept, reg = _feed(spark, root)
+    return change_log(reg, accepted_kept_entries(files, kept))
 
 
 def registration_history(registrations: DataFrame, kept: DataFrame) -> DataFrame:
@@ -156,8 +156,8 @@ def registration_history(registrations: DataFrame, kept: DataFrame) -> DataFrame
 
 
 def registration_history_at(spark: SparkSession, root: str) -> DataFrame:
-    files, checked, reg = _feed(spark, root)
-    return registration_history(reg, accepted_kept_entries(files, checked))
+    files, kept, reg = _feed(spark, root)
+    return registration_history(reg, accepted_kept_entries(files, kept))
 
 
 def load_summary(feed_files: DataFrame, all_kept: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -187,8 +187,9 @@ def load_summary(feed_files: DataFrame, all_kept: DataFrame, registrations: Data
 
 
 def load_summary_per_file_at(spark: SparkSession, root: str) -> DataFrame:
-    files, checked, reg = _feed(spark, root)
-    return load_summary(files, checked, reg)
+    files, kept, reg = _feed(spark, root)
+    # kept feeds three branches of the plan: compute it once
+    return load_summary(files, kept.checkpoint(), reg)
 
 
 def replayed_table(registrations: DataFrame, kept: DataFrame, feed_files: DataFrame) -> DataFrame:
@@ -239,5 +240,6 @@ def replayed_table(registrations: DataFrame, kept: DataFrame, feed_files: DataFr
 
 
 def replayed_table_at(spark: SparkSession, root: str) -> DataFrame:
-    files, checked, reg = _feed(spark, root)
-    return replayed_table(reg, accepted_kept_entries(files, checked), files)
+    files, kept, reg = _feed(spark, root)
+    # the accepted entries feed four branches of the plan: compute them once
+    return replayed_table(reg, accepted_kept_entries(files, kept).checkpoint(), files)

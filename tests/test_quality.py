@@ -1,4 +1,4 @@
-"""Data-quality checks against their reference SQL."""
+"""Data-quality checks against the same rules in plain SQL."""
 
 from __future__ import annotations
 

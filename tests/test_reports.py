@@ -1,4 +1,4 @@
-"""The reports against their reference SQL, and the hand-made cases."""
+"""The reports against the same rules in plain SQL, and hand-made cases."""
 
 from __future__ import annotations
 
