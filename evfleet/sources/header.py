@@ -75,8 +75,14 @@ def cells_to_fields(entries: DataFrame, positions: DataFrame, id_col: str = "fil
 
 
 def extract_raw_fields(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """One row of the 16 raw text fields per distinct feed entry."""
-    return cells_to_fields(landed_entries(feed_rows), header_positions(feed_files))
+    """One row of the 16 raw text fields per distinct feed entry.
+
+    Fields are picked before copies are dropped: the pick is map-side (the
+    header is broadcast), and the shuffle that drops copies then moves only
+    the 16 fields instead of every cell of the entry (metadata cells
+    included). Copies are identical, so which one survives does not matter.
+    """
+    return landed_entries(cells_to_fields(feed_rows, header_positions(feed_files)))
 
 
 # The header map in plain SQL over ``feed_files`` (positions are 0-based).
