@@ -1,6 +1,6 @@
 """Command line: run the whole refresh as one Spark application.
 
-    spark-submit -m evfleet refresh --root /data/landed --store /shared/ev \\
+    python -m evfleet refresh --root /data/landed --store /shared/ev \\
         [--reset] [--skip-load] [--skip-reports] [--top-counties 20] ...
 
 ``--root`` holds the landed tables (feed_files, feed_rows, and the

@@ -243,3 +243,33 @@ def replayed_table_at(spark: SparkSession, root: str) -> DataFrame:
     files, kept, reg = _feed(spark, root)
     # the accepted entries feed four branches of the plan: compute them once
     return replayed_table(reg, accepted_kept_entries(files, kept).checkpoint(), files)
+
+
+def county_churn(registrations: DataFrame, kept: DataFrame) -> DataFrame:
+    """Vehicles moving between counties, per fetch day of the moving document.
+
+    A move is a version of a keyed vehicle whose county differs from its
+    previous version's (NULL county shown as 'Unknown'). Each move counts
+    once out of the old county and once into the new one, on the UTC day
+    the document was fetched.
+    """
+    versions = key_versions(registrations, kept).filter(
+        (F.col("_src") == 1)
+        & F.col("prev").isNotNull()
+        & ~F.col("prev")["county"].eqNullSafe(F.col("county"))
+    )
+    day = F.to_date(utc_wall_clock(F.col("fetched_at"))).alias("fetch_day")
+    sides = F.array(
+        F.struct(F.coalesce(F.col("prev")["county"], F.lit("Unknown")).alias("county"), F.lit(0).alias("moved_in")),
+        F.struct(F.coalesce(F.col("county"), F.lit("Unknown")).alias("county"), F.lit(1).alias("moved_in")),
+    )
+    moves = versions.select(day, F.inline(sides))
+    return moves.groupBy("fetch_day", "county").agg(
+        F.sum("moved_in").cast("long").alias("moved_in"),
+        F.sum(1 - F.col("moved_in")).cast("long").alias("moved_out"),
+    )
+
+
+def county_churn_at(spark: SparkSession, root: str) -> DataFrame:
+    files, kept, reg = _feed(spark, root)
+    return county_churn(reg, accepted_kept_entries(files, kept))

@@ -129,3 +129,11 @@ def test_summary_and_change_log_agree_with_loads(spark, sf001):
     latest = versions.filter(F.col("valid_to").isNull()).drop("valid_from", "valid_to", "file_id")
     final = store.read().filter(F.col("dol_vehicle_id").isNotNull()).drop("id", "created_at")
     assert latest.exceptAll(final).count() == 0 and final.exceptAll(latest).count() == 0
+
+
+def test_county_churn_balances_the_change_log(spark, sf001):
+    churn = history.county_churn_at(spark, sf001)
+    totals = churn.agg(F.sum("moved_in"), F.sum("moved_out")).first()
+    log = history.vehicle_change_log_at(spark, sf001)
+    moves = log.filter(F.array_contains("changed_fields", "county")).count()
+    assert totals[0] == totals[1] == moves
