@@ -31,7 +31,9 @@ def lloyd(
     assignment changes or after ``max_rounds``. Returns the points with a
     ``cluster`` column, and the final centres.
     """
-    pts = points.checkpoint()
+    # Checkpointed (lineage cut, survives a lost executor) and cached, so
+    # every round reads the points from memory.
+    pts = points.checkpoint().cache()
     centers = list(initial)
     previous = None
     for _ in range(max_rounds):
