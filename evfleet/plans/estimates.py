@@ -7,11 +7,13 @@ group holding a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evfleet.schema import EV_TYPES
-from evfleet.sources.header import extract_raw_fields
+from evfleet.sources.header import EXTRACT_RAW_FIELDS_SQL, extract_raw_fields
 from evfleet.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch: 1%, so the
@@ -47,9 +49,10 @@ def top_makes(raw: DataFrame, share: float = 0.02) -> DataFrame:
         F.count(F.lit(1)).alias("approx_entries")
     )
     total = F.sum("approx_entries").over(Window.partitionBy())
-    return counts.withColumn("_total", total).filter(
-        F.col("approx_entries") >= F.lit(share) * F.col("_total")
-    ).drop("_total")
+    ratio = Fraction(share).limit_denominator(10**6)
+    # count / total >= share, compared in integers
+    keep = F.col("approx_entries") * ratio.denominator >= F.col("_total") * ratio.numerator
+    return counts.withColumn("_total", total).filter(keep).drop("_total")
 
 
 def approx_top_makes_at(spark: SparkSession, root: str) -> DataFrame:
@@ -86,3 +89,16 @@ def approx_range_median_by_ev_type(reg: DataFrame) -> DataFrame:
 
 def approx_range_median_by_ev_type_at(spark: SparkSession, root: str) -> DataFrame:
     return approx_range_median_by_ev_type(read_table(spark, root, "registrations"))
+
+
+# The makes holding at least 2% of the entries, in plain SQL.
+APPROX_TOP_MAKES_SQL = (
+    "WITH raw AS ("
+    + EXTRACT_RAW_FIELDS_SQL
+    + """), c AS (
+  SELECT make, COUNT(*) AS approx_entries FROM raw WHERE make IS NOT NULL GROUP BY make
+)
+SELECT make, approx_entries FROM c
+WHERE approx_entries * 50 >= (SELECT SUM(approx_entries) FROM c)
+"""
+)

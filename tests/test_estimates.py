@@ -8,7 +8,7 @@ import pytest
 
 from evfleet.plans import estimates
 from evfleet.sources.header import EXTRACT_RAW_FIELDS_SQL
-from tests.helpers import duckdb_rows
+from tests.helpers import assert_same_rows, duckdb_rows
 
 ROOTS = ["sf001", "odd"]
 
@@ -66,3 +66,9 @@ def test_percentile_sketches_within_rank_bound(spark, request, which):
         vals = sorted(ranges[r.ev_type])
         lo, hi = _rank_bounds(vals, 0.5)
         assert r.vehicles == len(vals) and lo <= r.approx_median <= hi
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_top_makes_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same_rows(estimates.approx_top_makes_at(spark, root), duckdb_rows(root, estimates.APPROX_TOP_MAKES_SQL))
