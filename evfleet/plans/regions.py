@@ -86,3 +86,32 @@ def zip_region_clusters(reg: DataFrame, k: int = 8, max_rounds: int = 100) -> Da
 
 def zip_region_clusters_at(spark: SparkSession, root: str) -> DataFrame:
     return zip_region_clusters(read_table(spark, root, "registrations"))
+
+
+# The service regions in plain SQL: reachability over the county-utility
+# edges by a recursive query, each node labelled with its smallest county.
+UTILITY_COUNTY_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT '0:' || county AS a, '1:' || electric_utility AS b
+  FROM registrations WHERE county IS NOT NULL AND electric_utility IS NOT NULL
+), edges AS (
+  SELECT a, b FROM e UNION ALL SELECT b AS a, a AS b FROM e
+), reach(node, other) AS (
+  SELECT DISTINCT a, a FROM edges
+  UNION
+  SELECT r.node, ed.b FROM reach r JOIN edges ed ON ed.a = r.other
+), comp AS (
+  SELECT node, MIN(other) AS component FROM reach GROUP BY node
+), labelled AS (
+  SELECT CASE WHEN starts_with(node, '0:') THEN 'county' ELSE 'utility' END AS node_kind,
+         substring(node, 3) AS node, substring(component, 3) AS region
+  FROM comp
+)
+SELECT l.node_kind, l.node, l.region, s.region_counties, s.region_utilities
+FROM labelled l JOIN (
+  SELECT region,
+         COUNT(*) FILTER (WHERE node_kind = 'county') AS region_counties,
+         COUNT(*) FILTER (WHERE node_kind = 'utility') AS region_utilities
+  FROM labelled GROUP BY region
+) s ON s.region = l.region
+"""

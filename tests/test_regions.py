@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from evfleet.plans import regions
-from tests.helpers import duckdb_rows
+from tests.helpers import assert_same_rows, duckdb_rows
 
 
 def _components(pairs):
@@ -72,3 +72,12 @@ def test_clusters_match_numpy(spark, sf001):
     for r in got:
         assert abs(r.center_lat - centers[r.cluster][0]) < 1e-6
         assert abs(r.center_lon - centers[r.cluster][1]) < 1e-6
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_components_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same_rows(
+        regions.utility_county_components_at(spark, root),
+        duckdb_rows(root, regions.UTILITY_COUNTY_COMPONENTS_SQL),
+    )
