@@ -223,3 +223,20 @@ FEED_QUALITY_PROFILE_SQL = (
     "FROM feed_files d CROSS JOIN fields "
     "LEFT JOIN per_field p ON p.file_id = d.file_id AND p.field = fields.field"
 )
+
+_LOADED = (
+    "vin_1_10", "county", "city", "state", "zip_code", "legislative_district", "latitude",
+    "longitude", "model_year", "make", "model", "ev_type", "cafv_type", "electric_range",
+    "base_msrp", "electric_utility",
+)
+
+DUPLICATE_KEY_CONFLICTS_SQL = (
+    "WITH norm AS (" + NORMALIZE_FEED_ROWS_SQL + ")\n"
+    "SELECT file_id, dol_vehicle_id, COUNT(*) AS entries, MAX(ord) AS kept_ord, list_sort(list_filter(["
+    + ", ".join(
+        f"CASE WHEN COUNT(DISTINCT {c}) > 1 OR (COUNT({c}) > 0 AND COUNT({c}) < COUNT(*)) THEN '{c}' END"
+        for c in _LOADED
+    )
+    + "], lambda x: x IS NOT NULL)) AS differing_fields\n"
+    "FROM norm WHERE dol_vehicle_id IS NOT NULL GROUP BY file_id, dol_vehicle_id HAVING COUNT(*) >= 2"
+)

@@ -15,6 +15,7 @@ CASES = [
     (feed.normalize_feed_rows_at, feed_sql.NORMALIZE_FEED_ROWS_SQL),
     (feed.feed_load_violations_at, feed_sql.FEED_LOAD_VIOLATIONS_SQL),
     (quality.feed_quality_profile_at, feed_sql.FEED_QUALITY_PROFILE_SQL),
+    (quality.duplicate_key_conflicts_at, feed_sql.DUPLICATE_KEY_CONFLICTS_SQL),
 ]
 
 
