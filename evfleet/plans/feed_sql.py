@@ -240,3 +240,38 @@ DUPLICATE_KEY_CONFLICTS_SQL = (
     + "], lambda x: x IS NOT NULL)) AS differing_fields\n"
     "FROM norm WHERE dol_vehicle_id IS NOT NULL GROUP BY file_id, dol_vehicle_id HAVING COUNT(*) >= 2"
 )
+
+# Per document in fetch order: entries, violations, and for accepted ones
+# how many kept entries inserted a row or updated an existing key.
+LOAD_SUMMARY_PER_FILE_SQL = (
+    "WITH norm AS (" + NORMALIZE_FEED_ROWS_SQL + "),\nviol AS (" + FEED_LOAD_VIOLATIONS_SQL + "),\n"
+    + """docs AS (
+  SELECT f.file_id, f.fetched_at,
+         (SELECT COUNT(*) FROM norm n WHERE n.file_id = f.file_id) AS entries,
+         (SELECT COUNT(*) FROM viol v WHERE v.file_id = f.file_id) AS violations
+  FROM feed_files f
+), kept AS (
+  SELECT DISTINCT n.file_id, n.dol_vehicle_id, d.fetched_at
+  FROM norm n JOIN docs d ON d.file_id = n.file_id
+  WHERE d.violations = 0 AND n.dol_vehicle_id IS NOT NULL
+), classified AS (
+  SELECT k.file_id,
+         EXISTS (SELECT 1 FROM registrations r WHERE r.dol_vehicle_id = k.dol_vehicle_id)
+         OR EXISTS (SELECT 1 FROM kept e WHERE e.dol_vehicle_id = k.dol_vehicle_id
+                    AND (e.fetched_at < k.fetched_at OR (e.fetched_at = k.fetched_at AND e.file_id < k.file_id)))
+         AS seen
+  FROM kept k
+), keyless AS (
+  SELECT n.file_id, COUNT(*) AS c FROM norm n WHERE n.dol_vehicle_id IS NULL GROUP BY n.file_id
+)
+SELECT d.file_id, d.entries, d.violations, d.violations = 0 AS accepted,
+       CASE WHEN d.violations = 0 THEN
+         (SELECT COUNT(*) FROM classified c WHERE c.file_id = d.file_id AND NOT c.seen)
+         + coalesce((SELECT k.c FROM keyless k WHERE k.file_id = d.file_id), 0)
+       ELSE 0 END AS inserted,
+       CASE WHEN d.violations = 0 THEN
+         (SELECT COUNT(*) FROM classified c WHERE c.file_id = d.file_id AND c.seen)
+       ELSE 0 END AS updated
+FROM docs d
+"""
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from evfleet.plans import feed, feed_sql, quality
+from evfleet.plans import feed, feed_sql, history, quality
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     (feed.feed_load_violations_at, feed_sql.FEED_LOAD_VIOLATIONS_SQL),
     (quality.feed_quality_profile_at, feed_sql.FEED_QUALITY_PROFILE_SQL),
     (quality.duplicate_key_conflicts_at, feed_sql.DUPLICATE_KEY_CONFLICTS_SQL),
+    (history.load_summary_per_file_at, feed_sql.LOAD_SUMMARY_PER_FILE_SQL),
 ]
 
 
