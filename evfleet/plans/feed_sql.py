@@ -275,3 +275,56 @@ SELECT d.file_id, d.entries, d.violations, d.violations = 0 AS accepted,
 FROM docs d
 """
 )
+
+_LOADED_LIST = ", ".join(_LOADED)
+_DIFF = (
+    "list_sort(list_filter(["
+    + ", ".join(f"CASE WHEN prev.{c} IS DISTINCT FROM {c} THEN '{c}' END" for c in _LOADED)
+    + "], lambda x: x IS NOT NULL))"
+)
+
+# Every version of every keyed vehicle: the stored row, then the kept entry
+# of each accepted document in fetch order, with the previous version.
+_KEY_VERSIONS_CTE = (
+    "WITH norm AS (" + NORMALIZE_FEED_ROWS_SQL + "),\nviol AS (" + FEED_LOAD_VIOLATIONS_SQL + "),\n"
+    + f"""accepted AS (
+  SELECT f.file_id, f.fetched_at FROM feed_files f
+  WHERE NOT EXISTS (SELECT 1 FROM viol v WHERE v.file_id = f.file_id)
+), kept AS (
+  SELECT n.*, a.fetched_at,
+         ROW_NUMBER() OVER (PARTITION BY n.file_id, n.dol_vehicle_id ORDER BY n.ord DESC) AS rk
+  FROM norm n JOIN accepted a ON a.file_id = n.file_id
+  WHERE n.dol_vehicle_id IS NOT NULL
+), versions AS (
+  SELECT dol_vehicle_id, 0 AS src, NULL::TIMESTAMPTZ AS fetched_at, NULL::BIGINT AS file_id,
+         {_LOADED_LIST}, created_at
+  FROM registrations WHERE dol_vehicle_id IS NOT NULL
+  UNION ALL
+  SELECT dol_vehicle_id, 1 AS src, fetched_at, file_id, {_LOADED_LIST}, NULL::TIMESTAMP AS created_at
+  FROM kept WHERE rk = 1
+), w AS (
+  SELECT *, LAG(struct_pack({", ".join(f"{c} := {c}" for c in _LOADED)}))
+              OVER (PARTITION BY dol_vehicle_id ORDER BY src, fetched_at, file_id) AS prev
+  FROM versions
+), d AS (
+  SELECT *, {_DIFF} AS diff FROM w
+)
+"""
+)
+
+VEHICLE_CHANGE_LOG_SQL = _KEY_VERSIONS_CTE + """
+SELECT file_id, dol_vehicle_id,
+       CASE WHEN prev IS NULL THEN 'new' WHEN len(diff) > 0 THEN 'changed' ELSE 'same' END AS change,
+       CASE WHEN prev IS NOT NULL AND len(diff) > 0 THEN diff ELSE []::VARCHAR[] END AS changed_fields
+FROM d WHERE src = 1
+"""
+
+REGISTRATION_HISTORY_SQL = _KEY_VERSIONS_CTE + f""", starts AS (
+  SELECT *, CASE WHEN src = 0 THEN created_at ELSE timezone('UTC', fetched_at) END AS valid_from
+  FROM d WHERE src = 0 OR prev IS NULL OR len(diff) > 0
+)
+SELECT dol_vehicle_id, valid_from,
+       LEAD(valid_from) OVER (PARTITION BY dol_vehicle_id ORDER BY src, fetched_at, file_id) AS valid_to,
+       file_id, {_LOADED_LIST}
+FROM starts
+"""

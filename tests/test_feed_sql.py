@@ -17,6 +17,8 @@ CASES = [
     (quality.feed_quality_profile_at, feed_sql.FEED_QUALITY_PROFILE_SQL),
     (quality.duplicate_key_conflicts_at, feed_sql.DUPLICATE_KEY_CONFLICTS_SQL),
     (history.load_summary_per_file_at, feed_sql.LOAD_SUMMARY_PER_FILE_SQL),
+    (history.vehicle_change_log_at, feed_sql.VEHICLE_CHANGE_LOG_SQL),
+    (history.registration_history_at, feed_sql.REGISTRATION_HISTORY_SQL),
 ]
 
 
