@@ -215,13 +215,12 @@ FEED_QUALITY_PROFILE_SQL = (
         + "FROM raw GROUP BY file_id"
         for f in SOURCE_FIELDS
     )
-    + "\n), fields(field) AS (VALUES "
-    + ", ".join(f"('{f}')" for f in SOURCE_FIELDS)
-    + ")\nSELECT d.file_id, fields.field, coalesce(p.entries, 0) AS entries, "
+    + "\n), wanted AS (SELECT file_id, UNNEST(["
+    + ", ".join(f"'{f}'" for f in SOURCE_FIELDS)
+    + "]) AS field FROM feed_files)\nSELECT w.file_id, w.field, coalesce(p.entries, 0) AS entries, "
     "coalesce(p.missing, 0) AS missing, coalesce(p.blank, 0) AS blank, "
     "coalesce(p.unparsed, 0) AS unparsed\n"
-    "FROM feed_files d CROSS JOIN fields "
-    "LEFT JOIN per_field p ON p.file_id = d.file_id AND p.field = fields.field"
+    "FROM wanted w LEFT JOIN per_field p ON p.file_id = w.file_id AND p.field = w.field"
 )
 
 _LOADED = (
@@ -328,3 +327,65 @@ SELECT dol_vehicle_id, valid_from,
        file_id, {_LOADED_LIST}
 FROM starts
 """
+
+_TABLE_VALUES = ", ".join(_LOADED)
+
+
+def _first_document_load(strict: bool) -> str:
+    """Kept entries of the first document in fetch order, if it is accepted."""
+    repeats = (
+        """ AND NOT EXISTS (SELECT 1 FROM norm n WHERE n.file_id = f.file_id
+                     AND n.dol_vehicle_id IS NOT NULL
+                     GROUP BY n.dol_vehicle_id HAVING COUNT(*) > 1)"""
+        if strict
+        else ""
+    )
+    return (
+        "WITH norm AS (" + NORMALIZE_FEED_ROWS_SQL + "),\nviol AS (" + FEED_LOAD_VIOLATIONS_SQL + "),\n"
+        + f"""first_doc AS (
+  SELECT file_id, fetched_at FROM feed_files ORDER BY fetched_at, file_id LIMIT 1
+), accepted AS (
+  SELECT * FROM first_doc f
+  WHERE NOT EXISTS (SELECT 1 FROM viol v WHERE v.file_id = f.file_id){repeats}
+), e AS (
+  SELECT n.*, a.fetched_at,
+         MIN(n.ord) OVER (PARTITION BY n.dol_vehicle_id) AS first_ord,
+         ROW_NUMBER() OVER (PARTITION BY n.dol_vehicle_id ORDER BY n.ord DESC) AS rk
+  FROM norm n JOIN accepted a ON a.file_id = n.file_id
+), kept AS (
+  SELECT * FROM e WHERE dol_vehicle_id IS NULL OR rk = 1
+)
+"""
+    )
+
+
+FEED_FULL_LOAD_SQL = _first_document_load(False) + f"""
+SELECT CASE WHEN dol_vehicle_id IS NULL THEN 1 + ord ELSE 1 + first_ord END AS id,
+       dol_vehicle_id, {_TABLE_VALUES}, timezone('UTC', fetched_at) AS created_at
+FROM kept
+"""
+
+
+def _upsert_onto_registrations(strict: bool) -> str:
+    pick = ", ".join(
+        f"CASE WHEN k.dol_vehicle_id IS NOT NULL THEN k.{c} ELSE r.{c} END AS {c}" for c in _LOADED
+    )
+    base = "(SELECT coalesce(MAX(id), 0) FROM registrations)"
+    return _first_document_load(strict) + f""", keyed AS (
+  SELECT * FROM kept WHERE dol_vehicle_id IS NOT NULL
+)
+SELECT coalesce(r.id, {base} + 1 + k.first_ord) AS id,
+       coalesce(r.dol_vehicle_id, k.dol_vehicle_id) AS dol_vehicle_id, {pick},
+       CASE WHEN r.id IS NOT NULL THEN r.created_at ELSE timezone('UTC', k.fetched_at) END AS created_at
+FROM (SELECT * FROM registrations WHERE dol_vehicle_id IS NOT NULL) r
+FULL OUTER JOIN keyed k ON r.dol_vehicle_id = k.dol_vehicle_id
+UNION ALL
+SELECT id, dol_vehicle_id, {_TABLE_VALUES}, created_at FROM registrations WHERE dol_vehicle_id IS NULL
+UNION ALL
+SELECT {base} + 1 + ord, dol_vehicle_id, {_TABLE_VALUES}, timezone('UTC', fetched_at)
+FROM kept WHERE dol_vehicle_id IS NULL
+"""
+
+
+FEED_INCREMENTAL_UPSERT_SQL = _upsert_onto_registrations(False)
+STRICT_DUPLICATE_LOAD_SQL = _upsert_onto_registrations(True)

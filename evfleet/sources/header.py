@@ -87,16 +87,17 @@ def extract_raw_fields(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame
 
 # The header map in plain SQL over ``feed_files`` (positions are 0-based).
 RESOLVE_FEED_HEADER_SQL = """
-WITH fields(field) AS (VALUES ('vin_1_10'), ('county'), ('city'), ('state'), ('zip_code'),
-  ('model_year'), ('make'), ('model'), ('ev_type'), ('cafv_type'), ('electric_range'),
-  ('base_msrp'), ('legislative_district'), ('dol_vehicle_id'), ('geocoded_column'),
-  ('electric_utility')),
-d AS (SELECT file_id, UNNEST(columns) AS c, UNNEST(range(len(columns))) AS pos FROM feed_files)
-SELECT ff.file_id, fields.field, MAX(d.pos)::INTEGER AS position
-FROM feed_files ff CROSS JOIN fields
-LEFT JOIN d ON d.file_id = ff.file_id AND d.c.fieldName = fields.field
+WITH wanted AS (
+  SELECT file_id, UNNEST(['vin_1_10', 'county', 'city', 'state', 'zip_code', 'model_year',
+    'make', 'model', 'ev_type', 'cafv_type', 'electric_range', 'base_msrp',
+    'legislative_district', 'dol_vehicle_id', 'geocoded_column', 'electric_utility']) AS field
+  FROM feed_files
+), d AS (SELECT file_id, UNNEST(columns) AS c, UNNEST(range(len(columns))) AS pos FROM feed_files)
+SELECT w.file_id, w.field, MAX(d.pos)::INTEGER AS position
+FROM wanted w
+LEFT JOIN d ON d.file_id = w.file_id AND d.c.fieldName = w.field
   AND NOT coalesce(d.c.flags = ['hidden'], false)
-GROUP BY ff.file_id, fields.field
+GROUP BY w.file_id, w.field
 """
 
 # Raw fields in plain SQL over ``feed_files`` and ``feed_rows``.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from evfleet.plans import feed, feed_sql, history, quality
+from evfleet.plans import feed, feed_sql, history, load, quality
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -27,3 +27,17 @@ CASES = [
 def test_feed_job_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(job(spark, root), duckdb_rows(root, sql))
+
+
+LOADS = [
+    (load.full_load_at, feed_sql.FEED_FULL_LOAD_SQL),
+    (load.incremental_upsert_at, feed_sql.FEED_INCREMENTAL_UPSERT_SQL),
+    (load.strict_duplicate_load_at, feed_sql.STRICT_DUPLICATE_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOADS, ids=[c[0].__name__ for c in LOADS])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_first_document_loads_match_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same_rows(job(spark, root), duckdb_rows(root, sql))
