@@ -389,3 +389,45 @@ FROM kept WHERE dol_vehicle_id IS NULL
 
 FEED_INCREMENTAL_UPSERT_SQL = _upsert_onto_registrations(False)
 STRICT_DUPLICATE_LOAD_SQL = _upsert_onto_registrations(True)
+
+# The one-pass replay: each key's last version, stored ids kept, new ids
+# numbered by document offsets (running total of entry positions of the
+# accepted documents in fetch order) plus the key's first position.
+BULK_HISTORY_REPLAY_SQL = _KEY_VERSIONS_CTE + f""", spans AS (
+  SELECT n.file_id, a.fetched_at, MAX(n.ord) + 1 AS span
+  FROM norm n JOIN accepted a ON a.file_id = n.file_id GROUP BY n.file_id, a.fetched_at
+), offsets AS (
+  SELECT file_id, (SELECT coalesce(MAX(id), 0) FROM registrations)
+         + coalesce(SUM(span) OVER (ORDER BY fetched_at, file_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+  FROM spans
+), firsts AS (
+  SELECT file_id, dol_vehicle_id, MIN(ord) AS first_ord FROM norm
+  WHERE dol_vehicle_id IS NOT NULL GROUP BY file_id, dol_vehicle_id
+), ranked AS (
+  SELECT *,
+         ROW_NUMBER() OVER (PARTITION BY dol_vehicle_id ORDER BY src DESC, fetched_at DESC, file_id DESC) AS last_rk
+  FROM versions
+), first_doc AS (
+  SELECT dol_vehicle_id, file_id, fetched_at FROM (
+    SELECT dol_vehicle_id, file_id, fetched_at,
+           ROW_NUMBER() OVER (PARTITION BY dol_vehicle_id ORDER BY fetched_at, file_id) AS rn
+    FROM versions WHERE src = 1) WHERE rn = 1
+), stored AS (
+  SELECT dol_vehicle_id, id, created_at FROM registrations WHERE dol_vehicle_id IS NOT NULL
+)
+SELECT coalesce(s.id, o.off + 1 + fi.first_ord) AS id, l.dol_vehicle_id,
+       {", ".join(f"l.{c}" for c in _LOADED)},
+       coalesce(s.created_at, timezone('UTC', fd.fetched_at)) AS created_at
+FROM (SELECT * FROM ranked WHERE last_rk = 1) l
+LEFT JOIN stored s ON s.dol_vehicle_id = l.dol_vehicle_id
+LEFT JOIN first_doc fd ON fd.dol_vehicle_id = l.dol_vehicle_id
+LEFT JOIN firsts fi ON fi.file_id = fd.file_id AND fi.dol_vehicle_id = l.dol_vehicle_id
+LEFT JOIN offsets o ON o.file_id = fd.file_id
+UNION ALL
+SELECT id, dol_vehicle_id, {_TABLE_VALUES}, created_at FROM registrations WHERE dol_vehicle_id IS NULL
+UNION ALL
+SELECT o.off + 1 + n.ord, NULL, {", ".join(f"n.{c}" for c in _LOADED)}, timezone('UTC', a.fetched_at)
+FROM norm n JOIN accepted a ON a.file_id = n.file_id JOIN offsets o ON o.file_id = n.file_id
+WHERE n.dol_vehicle_id IS NULL
+"""

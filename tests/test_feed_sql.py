@@ -19,6 +19,7 @@ CASES = [
     (history.load_summary_per_file_at, feed_sql.LOAD_SUMMARY_PER_FILE_SQL),
     (history.vehicle_change_log_at, feed_sql.VEHICLE_CHANGE_LOG_SQL),
     (history.registration_history_at, feed_sql.REGISTRATION_HISTORY_SQL),
+    (history.replayed_table_at, feed_sql.BULK_HISTORY_REPLAY_SQL),
 ]
 
 
