@@ -6,33 +6,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``edges`` has string columns src and dst. Rounds of min-label
-    propagation run as joins and aggregates until no label changes; each
-    round's labels are checkpointed to the session's checkpoint folder, so
-    the lineage stays one round long and a lost executor recomputes at most
-    one round. Output: node, component.
+    ``edges`` has columns src and dst of one orderable type; edges holding
+    NULL are ignored. Output: node, component.
+
+    Every node hooks to its smallest neighbour, chains of hooks are
+    followed to their ends by pointer doubling, and the graph is contracted
+    to those ends; this repeats until no edge is left. A node that survives
+    two contractions has absorbed another one, so the nodes halve and the
+    rounds grow with the logarithm of the graph, whatever its diameter.
+    Each step is written to the session's checkpoint folder, which cuts the
+    lineage and outlives lost executors.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.col("node")).alias("component")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels, both.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("component").alias("offer")
+    left = edges.filter("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst").distinct().checkpoint()
+    levels: list[DataFrame] = []
+    while True:
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        hooks = both.groupBy(F.col("src").alias("node")).agg(
+            F.least(F.min("dst"), F.col("src")).alias("component")
+        )
+        ends = _follow(hooks.checkpoint())
+        levels.append(ends)
+        left = (
+            left.join(ends.select(F.col("node").alias("src"), F.col("component").alias("_src")), "src")
+            .join(ends.select(F.col("node").alias("dst"), F.col("component").alias("_dst")), "dst")
+            .filter("_src != _dst")
+            .select(F.least("_src", "_dst").alias("src"), F.greatest("_src", "_dst").alias("dst"))
+            .distinct()
+            .checkpoint()
         )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_moved"),
-        ).checkpoint()
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if not moved:
+        if left.isEmpty():
             break
+    labels = levels.pop()
+    while levels:
+        labels = _look_up(levels.pop(), labels).select("node", "component")
     return labels
+
+
+def _look_up(labels: DataFrame, nexts: DataFrame) -> DataFrame:
+    """Replace each component by its own component in ``nexts``, if it has one."""
+    onward = nexts.select(F.col("node").alias("component"), F.col("component").alias("_next"))
+    return labels.join(onward, "component", "left").select(
+        "node",
+        F.coalesce("_next", "component").alias("component"),
+        F.coalesce(F.col("_next") != F.col("component"), F.lit(False)).alias("_moved"),
+    )
+
+
+def _follow(hooks: DataFrame) -> DataFrame:
+    """Follow chains of hooks to their ends, doubling the stride each round."""
+    while True:
+        step = _look_up(hooks, hooks).checkpoint()
+        hooks = step.select("node", "component")
+        if step.filter("_moved").isEmpty():
+            return hooks
