@@ -24,6 +24,8 @@ from evfleet.sources.tables import read_table
 #: Least cosine of a link, neighbours compared on either side, vectors in a
 #: task's block, and the chance that a pair at the least cosine is missed.
 LEAST, REACH, BLOCK, MISSED = 0.98, 64, 4096, 1e-4
+#: Vectors of a crowded component on either side of one exact comparison.
+CROWD = 1024
 
 
 def passes_for(rows: int, least: float = LEAST, reach: int = REACH) -> int:
@@ -90,13 +92,41 @@ def near_vector_links(vectors: DataFrame, least: float = LEAST) -> DataFrame:
     return pairs.distinct()
 
 
+def _crowded_links(members: DataFrame, least: float) -> DataFrame:
+    """Links of every vector in components too large for the passes' reach: class, others.
+
+    ``members`` has class, copies, vector and component. All members of a
+    component are compared, in pairs of chunks, and only sums leave a task.
+    """
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("_chunks"), F.count("*").alias("_size"))
+    chunk = F.pmod(F.xxhash64("class"), F.col("_chunks")).cast("int")
+    crowded = members.join(sizes.filter(F.col("_size") > REACH), "component").withColumn("_own", chunk)
+    other = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
+    dealt = crowded.withColumn("_other", other).withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.stack(rows["vector"].to_list())
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        near = vectors @ vectors.T >= least
+        own = rows["_own"].to_numpy()
+        if rows["_low"].iloc[0] == rows["_high"].iloc[0]:
+            np.fill_diagonal(near, False)
+        else:
+            near &= own[:, None] != own[None, :]
+        return pd.DataFrame({"class": rows["class"], "others": near @ rows["copies"].to_numpy()})
+
+    dealt = dealt.select("component", "class", "copies", "vector", "_own", "_low", "_high")
+    return dealt.groupBy("component", "_low", "_high").applyInPandas(links, "class long, others long").groupBy("class").agg(F.sum("others").alias("others"))
+
+
 def near_vector_groups(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
     """For every vector: vec_id, n_links, component_id and kept.
 
     Vectors link when their labels are equal and not null and their cosine,
     in double precision, is at least ``least``. Vectors that are null, zero or
     hold null or non-finite components link with nothing. Equal vectors are compared once, as
-    one class, and count as links of each other. ``component_id`` is the
+    one class, and count as links of each other. Where a component has more
+    classes than the passes reach, all of it is compared. ``component_id`` is the
     smallest vec_id reachable by links; it alone is ``kept``.
     """
     vector = F.transform("embedding", lambda x: x.cast("double"))
@@ -107,7 +137,9 @@ def near_vector_groups(embeddings: DataFrame, least: float = LEAST) -> DataFrame
     pairs = stored(near_vector_links(classes.withColumnRenamed("class", "vec_id"), least), "links")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).withColumnRenamed("b", "class")
     others = both.join(classes.select("class", "copies"), "class").groupBy(F.col("a").alias("class")).agg(F.sum("copies").alias("others"))
-    groups = connected_components(pairs.toDF("src", "dst")).toDF("class", "component")
+    groups = connected_components(pairs.toDF("src", "dst")).toDF("class", "component").checkpoint()
+    crowded = _crowded_links(classes.join(groups, "class"), least)
+    others = others.unionByName(crowded).groupBy("class").agg(F.max("others").alias("others"))
     known = (
         classes.join(others, "class", "left")
         .join(groups, "class", "left")
