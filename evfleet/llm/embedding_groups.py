@@ -145,6 +145,7 @@ def near_vector_groups(embeddings: DataFrame, least: float = LEAST) -> DataFrame
         .join(groups, "class", "left")
         .select("label", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "class").alias("component_id"))
     )
+    known = stored(known, "known")  # so that Spark can split the rows of a very common vector
     linked = rows.join(known, ["label", "vector"]).select("vec_id", "n_links", "component_id")
     return embeddings.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id",

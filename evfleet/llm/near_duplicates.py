@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from evfleet.llm.stored import stored
 from evfleet.llm.words import mix, slices, word_hashes
 from evfleet.operators.graph import connected_components
 from evfleet.sources.tables import read_table
@@ -156,21 +157,23 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     pair of a bucket is missed, and a large group of true near duplicates
     costs one comparison for each member. Pairs count as links when the
     exact similarity of the whole texts is at least 0.8; groups are the
-    connected components. Documents without any word (null, empty or white
+    connected components. Tables of groups are written before they are joined,
+    so that Spark can split the rows of a very large group among tasks. Documents without any word (null, empty or white
     space) are each a group of their own.
     """
     texts = documents.select("doc_id", "text")
-    sketches = texts.mapInArrow(_sketches, _SKETCH).checkpoint()
+    sketches = stored(texts.mapInArrow(_sketches, _SKETCH), "sketches")
     worded = sketches.filter(F.size("bands") > 0)
-    copies = worded.groupBy("bag").agg(F.min("doc_id").alias("copy_of"))
+    copies = worded.groupBy("bag").agg(F.min("doc_id").alias("copy_of")).checkpoint()
     firsts = copies.join(worded.withColumnRenamed("doc_id", "copy_of"), ["bag", "copy_of"])
     banded = firsts.select("copy_of", F.posexplode("bands").alias("band", "value"))
     heads = banded.groupBy("band", "value").agg(F.min("copy_of").alias("head"), F.max("copy_of").alias("_last"))
-    heads = heads.filter("head != _last").drop("_last")
+    heads = heads.filter("head != _last").drop("_last").checkpoint()
     members = banded.join(heads, ["band", "value"]).withColumnRenamed("copy_of", "member").checkpoint()
 
     involved = members.select(F.col("member").alias("doc_id")).distinct()
-    features = texts.join(involved, "doc_id").join(sketches.select("doc_id", "sketch"), "doc_id").checkpoint()
+    features = texts.join(involved, "doc_id").join(sketches.select("doc_id", "sketch"), "doc_id")
+    features = stored(features, "features")
     links = _links(members.filter("head != member").select(F.col("head").alias("a"), F.col("member").alias("b")), features)
     groups = connected_components(links.toDF("src", "dst")).checkpoint()
 

@@ -92,7 +92,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     )
     chunks = stored(chunks, "chunks")
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("_last"))
-    shared = shared.filter("kept_in < _last").drop("_last")
+    # Written first, so that Spark can split a very common chunk's rows in the join.
+    shared = stored(shared.filter("kept_in < _last").drop("_last"), "shared")
     later = chunks.join(shared, "digest").filter("doc_id > kept_in")
     in_order = Window.partitionBy("doc_id").orderBy("first_word")
     reached = F.max("next_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
