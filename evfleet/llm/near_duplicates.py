@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ PLACES = BANDS * ROWS
 #: Share of signature places (as single bytes) that must agree before texts
 #: are compared: four standard errors below the least similarity.
 AGREE = 0.68
+#: Members from which a bucket counts as large, and members of a large one
+#: that are compared with as many others in one task.
+CROWD, CHUNK = 24, 1024
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 #: Odd factors that make a shingle's hash depend on the order of its words.
@@ -151,11 +155,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     Documents with equal bags of shingles are copies; ``copy_of`` is the
     smallest doc_id of a document's copies, and only that one is compared
-    further. Copies that share a band form a bucket; each is compared with
-    the bucket's first one, and whoever is then not in the first one's group
-    is compared with every bucket member outside its own group. So no linked
+    further. Copies that share a band form a bucket. Each is compared with
+    the bucket's head, the one that shares the most buckets with others: among
+    many edited copies, that is their original. Whoever is then outside the
+    bucket's largest group is compared with every member outside its own. So no linked
     pair of a bucket is missed, and a large group of true near duplicates
-    costs one comparison for each member. Pairs count as links when the
+    costs a few comparisons for each member. Pairs count as links when the
     exact similarity of the whole texts is at least 0.8; groups are the
     connected components. Tables of groups are written before they are joined,
     so that Spark can split the rows of a very large group among tasks. Documents without any word (null, empty or white
@@ -167,26 +172,32 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     copies = worded.groupBy("bag").agg(F.min("doc_id").alias("copy_of")).checkpoint()
     firsts = copies.join(worded.withColumnRenamed("doc_id", "copy_of"), ["bag", "copy_of"])
     banded = firsts.select("copy_of", F.posexplode("bands").alias("band", "value"))
-    heads = banded.groupBy("band", "value").agg(F.min("copy_of").alias("head"), F.max("copy_of").alias("_last"))
-    heads = heads.filter("head != _last").drop("_last").checkpoint()
-    members = banded.join(heads, ["band", "value"]).withColumnRenamed("copy_of", "member").checkpoint()
+    buckets = banded.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1").checkpoint()
+    shared = banded.join(buckets, ["band", "value"]).withColumnRenamed("copy_of", "member").checkpoint()
+    company = shared.groupBy("member").agg(F.sum("size").alias("company"))
+    order = F.struct("company", -F.col("member"))
+    heads = shared.join(company, "member").groupBy("band", "value").agg(F.max_by("member", order).alias("head")).checkpoint()
+    members = shared.drop("size").join(heads, ["band", "value"]).checkpoint()
 
     involved = members.select(F.col("member").alias("doc_id")).distinct()
     features = texts.join(involved, "doc_id").join(sketches.select("doc_id", "sketch"), "doc_id")
     features = stored(features, "features")
-    links = _links(members.filter("head != member").select(F.col("head").alias("a"), F.col("member").alias("b")), features)
-    groups = connected_components(links.toDF("src", "dst")).checkpoint()
-
-    grouped = (
-        members.join(groups.toDF("member", "group_member"), "member", "left")
-        .join(groups.toDF("head", "group_head"), "head", "left")
-        .select("band", "value", "member", "head", F.coalesce("group_member", "member").alias("group"), F.coalesce("group_head", "head").alias("head_group"))
-        .checkpoint()
-    )
-    strays = grouped.filter("group != head_group").select("band", "value", F.col("member").alias("stray"), F.col("group").alias("stray_group"))
-    others = grouped.join(strays.select("band", "value").distinct(), ["band", "value"])
-    pairs = others.filter("member != head").join(strays, ["band", "value"]).filter("group != stray_group")
-    more = _links(pairs.select(F.least("member", "stray").alias("a"), F.greatest("member", "stray").alias("b")), features)
+    links = _links(_pairs(members.filter("head != member"), "head", "member"), features)
+    groups = connected_components(links.toDF("src", "dst")).toDF("member", "group").checkpoint()
+    grouped = members.join(groups, "member", "left").select(
+        "band", "value", "member", F.coalesce("group", "member").alias("group")
+    ).checkpoint()
+    sizes = grouped.groupBy("band", "value", "group").count().groupBy("band", "value")
+    largest = sizes.agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("_groups"), F.sum("count").alias("_members"))
+    # In a bucket of two, the head has met the other one already.
+    largest = largest.filter("_groups > 1 AND _members > 2").select("band", "value", "main", "_members").checkpoint()
+    open_members = grouped.join(largest, ["band", "value"])
+    small = F.col("_members") <= CROWD
+    strays = open_members.filter(small & (F.col("group") != F.col("main")))
+    strays = strays.select("band", "value", F.col("member").alias("stray"), F.col("group").alias("stray_group")).checkpoint()
+    apart = grouped.join(strays, ["band", "value"]).filter("group != stray_group")
+    apart = _pairs(apart, "member", "stray").unionByName(_crowded_pairs(open_members.filter(~small), features)).distinct()
+    more = _links(apart, features)
     groups = connected_components(links.unionByName(more).toDF("src", "dst"))
 
     classes = worded.select("bag", "doc_id").join(copies, "bag").drop("bag")
@@ -197,6 +208,38 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     return placed.unionByName(alone)
 
 
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def _crowded_pairs(members: DataFrame, features: DataFrame) -> DataFrame:
+    """Pairs of different groups within large buckets whose sketches agree well enough.
+
+    Many texts may share a long passage without being near duplicates. All of a
+    bucket is compared, chunk by chunk, and only likely pairs leave a task.
+    """
+    chunks = F.ceil(F.col("_members") / CHUNK).cast("int")
+    sketched = members.join(features.select(F.col("doc_id").alias("member"), "sketch"), "member")
+    own = sketched.withColumn("_own", F.pmod(F.xxhash64("member"), chunks).cast("int"))
+    dealt = own.withColumn("_other", F.explode(F.sequence(F.lit(0), chunks - 1))).select(
+        "band", "value", "member", "group", "sketch", "_own", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high")
+    )
+
+    def likely(rows: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, PLACES)
+        ids, groups, own = (rows[name].to_numpy() for name in ("member", "group", "_own"))
+        agree = np.zeros((len(rows), len(rows)), np.uint8)
+        for place in np.ascontiguousarray(sketches.T):
+            agree += place[:, None] == place
+        near = (agree >= AGREE * PLACES) & (groups[:, None] != groups) & (ids[:, None] < ids)
+        if rows["_low"].iloc[0] != rows["_high"].iloc[0]:
+            near &= own[:, None] != own
+        first, second = np.nonzero(near)
+        return pd.DataFrame({"a": ids[first], "b": ids[second]})
+
+    return dealt.groupBy("band", "value", "_low", "_high").applyInPandas(likely, "a long, b long")
+
+
 def _links(pairs: DataFrame, features: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
 
@@ -205,7 +248,7 @@ def _links(pairs: DataFrame, features: DataFrame) -> DataFrame:
             pairs = pairs.join(features.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
         return pairs
 
-    likely = with_both(pairs.distinct(), "sketch").filter(agreement("sketch_a", "sketch_b") >= AGREE)
+    likely = with_both(pairs, "sketch").filter(agreement("sketch_a", "sketch_b") >= AGREE)
     compared = with_both(likely.select("a", "b"), "text")
     return compared.filter(bag_similarity("text_a", "text_b") >= SIMILAR).select("a", "b").checkpoint()
 
