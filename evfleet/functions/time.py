@@ -12,5 +12,5 @@ def utc_wall_clock(c: Column) -> Column:
     The table stores load times without a zone; they are the UTC clock
     reading of the document's fetch or landing time.
     """
-    shifted = F.to_utc_timestamp(c, F.current_timezone())
-    return F.to_timestamp_ntz(F.date_format(shifted, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    seconds = (F.unix_micros(c).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)

@@ -69,7 +69,7 @@ def malformed_vehicle_ids(raw: DataFrame, registrations: DataFrame) -> DataFrame
     multiplying them, even if stored keys repeat.
     """
     bad = raw.filter(
-        F.col("dol_vehicle_id").isNotNull() & ~F.col("dol_vehicle_id").rlike("^[0-9]+$")
+        F.col("dol_vehicle_id").isNotNull() & ~F.col("dol_vehicle_id").rlike(r"^[0-9]+\z")
     ).select("file_id", "ord", F.col("dol_vehicle_id").alias("raw_value"))
     bad = bad.withColumn("_trimmed", strip_unicode(F.col("raw_value")))
     stored = registrations.select(F.col("dol_vehicle_id").alias("_key")).filter(F.col("_key").isNotNull())

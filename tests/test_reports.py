@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -13,14 +14,10 @@ from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
     (reports.top_counties_at, reports.TOP_COUNTIES_SQL, True),
-    (reports.top_models_per_city_at, reports.TOP_MODELS_PER_CITY_SQL, True),
     (reports.range_by_ev_type_at, reports.RANGE_BY_EV_TYPE_SQL, True),
     (reports.msrp_by_zip_at, reports.MSRP_BY_ZIP_SQL, True),
     (reports.msrp_by_zip_all_groups_at, reports.MSRP_BY_ZIP_ALL_GROUPS_SQL, False),
     (reports.top_utilities_at, reports.TOP_UTILITIES_SQL, True),
-    (reports.top_counties_per_utility_at, reports.TOP_COUNTIES_PER_UTILITY_SQL, True),
-    (reports.top_models_per_city_nested_at, reports.TOP_MODELS_PER_CITY_NESTED_SQL, False),
-    (reports.top_counties_per_utility_nested_at, reports.TOP_COUNTIES_PER_UTILITY_NESTED_SQL, False),
     (reports.utility_share_by_county_at, reports.UTILITY_SHARE_BY_COUNTY_SQL, False),
     (reports.registrations_by_model_year_at, reports.REGISTRATIONS_BY_MODEL_YEAR_SQL, False),
     (reports.out_of_state_registrations_at, reports.OUT_OF_STATE_REGISTRATIONS_SQL, False),
@@ -34,6 +31,29 @@ def test_report_matches_sql(spark, request, which, job, sql, ordered):
     assert_same_rows(job(spark, root), duckdb_rows(root, sql), ordered=ordered)
 
 
+def _top_five(pairs):
+    """The five most frequent items of each group, as (group, item, count) in order."""
+    groups = {}
+    for (group, item), n in Counter(pairs).items():
+        groups.setdefault(group, []).append((-n, item))
+    return [(group, *item, -n) for group in sorted(groups) for n, item in sorted(groups[group])[:5]]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rankings_within_groups_match_counts(spark, request, which):
+    root = request.getfixturevalue(which)
+    rows = duckdb_rows(root, "SELECT state, city, make, model, electric_utility, county FROM registrations")
+    cars = [(city, (make, model)) for state, city, make, model, *_ in rows if state == "WA" and None not in (city, make, model)]
+    served = [(utility or "Unknown", (county or "Unknown",)) for *_, utility, county in rows]
+    for flat, nested, want in (
+        (reports.top_models_per_city_at, reports.top_models_per_city_nested_at, _top_five(cars)),
+        (reports.top_counties_per_utility_at, reports.top_counties_per_utility_nested_at, _top_five(served)),
+    ):
+        assert [tuple(r) for r in flat(spark, root).collect()] == want
+        lists = [(group, *item) for group, items in nested(spark, root).collect() for item in items]
+        assert sorted(lists, key=lambda r: r[0]) == want
+
+
 def _table(spark, rows):
     """Made-up registration rows from (county, state, utility, ev_type, range, zip, msrp)."""
     full = []
