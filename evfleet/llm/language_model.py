@@ -36,7 +36,7 @@ STEP = 0.05
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _END, _START = mix(np.array([1, 2], np.uint64))
-_ONE, _TWO, _KIND = np.uint64(0), np.uint64(1), np.uint64(1)  # the last bit tells words from pairs
+_ONE, _KIND = np.uint64(0), np.uint64(1)  # the last bit tells words from pairs
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
