@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evfleet.plans import history, load
 from evfleet.plans.feed import checked_entries, latest_entries
-from evfleet.sources.store import SnapshotStore, ensure_table
+from evfleet.sources.store import SnapshotStore, ensure_table, reset_table
 from evfleet.sources.tables import fresh_dir, read_table
 from tests.feedmaker import feed
 
@@ -43,7 +43,7 @@ def test_two_loads_then_a_rejected_one(spark):
     files, rows = _docs(spark)
     store = SnapshotStore(spark, fresh_dir(spark, "t-load"))
     ensure_table(store)
-    results = load.replay_documents(spark, store, files, rows)
+    results = load.replay_documents(store, files, rows)
     assert [r.status for r in results] == ["loaded", "loaded", "rejected"]
     assert (results[1].inserted, results[1].updated) == (2, 1)
     t1, t2 = T1.replace(tzinfo=None), T2.replace(tzinfo=None)
@@ -56,7 +56,7 @@ def test_two_loads_then_a_rejected_one(spark):
     ]
     # a second run resumes: nothing is applied twice
     before = len(store.commits())
-    again = load.replay_documents(spark, SnapshotStore(spark, store.root), files, rows)
+    again = load.replay_documents(SnapshotStore(spark, store.root), files, rows)
     assert [r.status for r in again] == ["loaded", "loaded", "rejected"]
     assert len(SnapshotStore(spark, store.root).commits()) == before
 
@@ -68,7 +68,7 @@ def test_last_entry_wins_or_strict_rejects(spark):
     ensure_table(store)
     checked = checked_entries(files, rows)
     strict = load.load_document(store, checked, 1, T1, on_duplicate="error")
-    assert strict.status == "rejected" and strict.repeated_keys == ["D"]
+    assert strict.status == "rejected" and [r.dol_vehicle_id for r in spark.read.parquet(strict.repeated_keys).collect()] == ["D"]
     assert store.read().count() == 0
     load.load_document(store, checked, 1, T1)
     assert [(r.id, r.county, r.electric_range) for r in store.read().collect()] == [(1, "Clark", 2)]
@@ -77,8 +77,8 @@ def test_last_entry_wins_or_strict_rejects(spark):
 def test_full_load_ids_follow_first_entry(spark, sf001):
     df = load.full_load_at(spark, sf001)
     files = read_table(spark, sf001, "feed_files")
-    first, _ = load.documents_in_fetch_order(files)[0]
-    kept = load.document_entries(files, read_table(spark, sf001, "feed_rows"), first)
+    first, _ = load.documents_in_order(files)[0]
+    kept = load.document_entries(files, read_table(spark, sf001, "feed_rows"), [first])
     expected = latest_entries(kept).select((F.col("first_ord") + 1).alias("id"), "dol_vehicle_id")
     assert df.select("id", "dol_vehicle_id").exceptAll(expected).count() == 0
     assert df.count() == expected.count()
@@ -120,7 +120,7 @@ def test_summary_and_change_log_agree_with_loads(spark, sf001):
     files, rows = read_table(spark, sf001, "feed_files"), read_table(spark, sf001, "feed_rows")
     store = SnapshotStore(spark, fresh_dir(spark, "t-summary"))
     ensure_table(store, f"{sf001}/registrations.parquet")
-    for r in load.replay_documents(spark, store, files, rows):
+    for r in load.replay_documents(store, files, rows):
         s = summary[r.document]
         assert s.accepted == (r.status == "loaded")
         assert (s.entries, s.violations, s.inserted, s.updated) == (
@@ -137,3 +137,59 @@ def test_county_churn_balances_the_change_log(spark, sf001):
     log = history.vehicle_change_log_at(spark, sf001)
     moves = log.filter(F.array_contains("changed_fields", "county")).count()
     assert totals[0] == totals[1] == moves
+
+
+def _values(df):
+    return sorted(((r.dol_vehicle_id, r.county, r.electric_range, r.created_at) for r in df.collect()), key=repr)
+
+
+def test_repeated_runs_load_what_is_new_and_late_documents_in_their_place(spark):
+    # made-up documents for the test; the third has no entries
+    days = [dt.datetime(2024, 1, d, 10, 0, tzinfo=UTC) for d in range(1, 5)]
+    contents = [
+        [("A", "King", "1", None), (None, "Yakima", "1", None)],
+        [("A", "Kitsap", "2", None), ("B", "Pierce", "2", None)],
+        [],
+        [("A", "Clark", "4", None), ("C", "Lewis", "4", None)],
+    ]
+    docs = [(i + 1, day, FIELDS, rows) for i, (day, rows) in enumerate(zip(days, contents))]
+    whole = SnapshotStore(spark, fresh_dir(spark, "t-whole"))
+    ensure_table(whole)
+    load.replay_documents(whole, *feed(spark, docs))
+
+    root = fresh_dir(spark, "t-again")
+    ensure_table(SnapshotStore(spark, root))
+    for landed in ([docs[0]], [docs[0], docs[3]], docs, docs):
+        results = load.replay_documents(SnapshotStore(spark, root), *feed(spark, landed))
+        assert [(r.status, r.entries) for r in results] == [("loaded", len(d[3])) for d in landed]
+    store = SnapshotStore(spark, root)
+    assert _values(store.read()) == _values(whole.read())
+    assert store.read().select("id").distinct().count() == store.read().count()
+    # the table as of the second day leaves out what was fetched later
+    assert {r.dol_vehicle_id: r.county for r in load.table_as_of(store, days[1]).collect()} == {
+        "A": "Kitsap", "B": "Pierce", None: "Yakima"}
+
+    # after a reset, earlier loads count for nothing
+    reset_table(store)
+    load.replay_documents(store, *feed(spark, docs))
+    assert _values(store.read()) == _values(whole.read())
+
+
+def test_single_upserts_into_one_store(spark, sf0001):
+    files = read_table(spark, sf0001, "feed_files")
+    root = fresh_dir(spark, "t-upserts")
+    ids = [d for d, _ in load.documents_in_order(files)][:2]
+    for file_id in ids:
+        load.incremental_upsert_at(spark, sf0001, file_id=file_id, load_ts=T1, store_root=root)
+    loaded = [c.document for c in SnapshotStore(spark, root).lineage() if c.label == "load"]
+    assert loaded == [d for d in ids if load.validate_document(
+        load.document_entries(files, read_table(spark, sf0001, "feed_rows"), [d]))[1] == 0]
+
+
+def test_every_repeated_key_is_reported(spark):
+    # made-up document for the test
+    rows = [(f"K{i}", "King", "1", None) for i in range(25)] * 2
+    store = SnapshotStore(spark, fresh_dir(spark, "t-repeats"))
+    ensure_table(store)
+    result = load.load_document(store, checked_entries(*feed(spark, [(1, T1, FIELDS, rows)])), 1, T1, on_duplicate="error")
+    assert result.status == "rejected" and spark.read.parquet(result.repeated_keys).count() == 25
