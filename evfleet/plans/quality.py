@@ -61,6 +61,37 @@ FROM feed_rows GROUP BY file_id, ord HAVING COUNT(*) >= 2
 """
 
 
+def row_copies_disagree(arrivals: DataFrame) -> DataFrame:
+    """Entries that arrived with different cells, and the positions that differ.
+
+    Equal copies are counted first, so an entry that arrives again and again
+    stays one row. A position differs unless every version has it with the
+    same value; NULL is a value of its own there.
+    """
+    entry = ["file_id", "ord"]
+    versions = arrivals.groupBy(*entry, "cells").agg(F.count("*").alias("copies"))
+    apart = versions.groupBy(*entry).agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("versions")
+    ).filter("versions > 1")
+    cells = versions.select(*entry, F.posexplode("cells").alias("position", "value"))
+    places = cells.join(apart.select(*entry, "versions"), entry).groupBy(*entry, "versions", "position").agg(
+        F.count("*").alias("_having"),
+        F.count("value").alias("_filled"),
+        (F.min("value") == F.max("value")).alias("_same"),
+    )
+    same = (F.col("_having") == F.col("versions")) & (
+        (F.col("_filled") == 0) | ((F.col("_filled") == F.col("versions")) & F.col("_same"))
+    )
+    differing = places.filter(~same).groupBy(*entry).agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    return apart.join(differing, entry, "left").select(
+        *entry, "copies", "versions", F.coalesce("positions", F.array().cast("array<int>")).alias("positions")
+    )
+
+
+def row_copies_disagree_at(spark: SparkSession, root: str) -> DataFrame:
+    return row_copies_disagree(_t(spark, root, "feed_arrivals"))
+
+
 def malformed_vehicle_ids(raw: DataFrame, registrations: DataFrame) -> DataFrame:
     """Entries whose raw key is not plain ASCII digits.
 
