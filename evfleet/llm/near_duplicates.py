@@ -15,9 +15,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -35,9 +34,9 @@ PLACES = BANDS * ROWS
 #: Share of signature places (as single bytes) that must agree before texts
 #: are compared: four standard errors below the least similarity.
 AGREE = 0.68
-#: Members from which a bucket counts as large, and members of a large one
-#: that are compared with as many others in one task.
-CROWD, CHUNK = 24, 1024
+#: Members from which a bucket counts as large, and the members of a large one,
+#: and bytes of their texts, that one task compares with as many others.
+CROWD, CHUNK, CHUNK_BYTES = 24, 1024, 4 << 20
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 #: Odd factors that make a shingle's hash depend on the order of its words.
@@ -181,7 +180,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     involved = members.select(F.col("member").alias("doc_id")).distinct()
     features = texts.join(involved, "doc_id").join(sketches.select("doc_id", "sketch"), "doc_id")
-    features = stored(features, "features")
+    features = stored(features.withColumn("bytes", F.octet_length("text")), "features")
     links = _links(_pairs(members.filter("head != member"), "head", "member"), features)
     groups = connected_components(links.toDF("src", "dst")).toDF("member", "group").checkpoint()
     grouped = members.join(groups, "member", "left").select(
@@ -196,9 +195,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     strays = open_members.filter(small & (F.col("group") != F.col("main")))
     strays = strays.select("band", "value", F.col("member").alias("stray"), F.col("group").alias("stray_group")).checkpoint()
     apart = grouped.join(strays, ["band", "value"]).filter("group != stray_group")
-    apart = _pairs(apart, "member", "stray").unionByName(_crowded_pairs(open_members.filter(~small), features)).distinct()
-    more = _links(apart, features)
-    groups = connected_components(links.unionByName(more).toDF("src", "dst"))
+    more = _links(_pairs(apart, "member", "stray"), features)
+    crowded = _crowded_links(open_members.filter(~small), features)
+    groups = connected_components(links.unionByName(more).unionByName(crowded).toDF("src", "dst"))
 
     classes = worded.select("bag", "doc_id").join(copies, "bag").drop("bag")
     placed = classes.join(groups.toDF("copy_of", "group_id"), "copy_of", "left").select(
@@ -212,32 +211,71 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _crowded_pairs(members: DataFrame, features: DataFrame) -> DataFrame:
-    """Pairs of different groups within large buckets whose sketches agree well enough.
+def _crowded_links(members: DataFrame, features: DataFrame) -> DataFrame:
+    """Links between different groups within large buckets, enough to join all that are linked.
 
-    Many texts may share a long passage without being near duplicates. All of a
-    bucket is compared, chunk by chunk, and only likely pairs leave a task.
+    Many texts may share a long passage without being near duplicates. Whoever
+    is outside a bucket's largest group meets all others, chunk by chunk, and
+    whole texts are compared where they lie: only links leave a task.
     """
-    chunks = F.ceil(F.col("_members") / CHUNK).cast("int")
-    sketched = members.join(features.select(F.col("doc_id").alias("member"), "sketch"), "member")
-    own = sketched.withColumn("_own", F.pmod(F.xxhash64("member"), chunks).cast("int"))
-    dealt = own.withColumn("_other", F.explode(F.sequence(F.lit(0), chunks - 1))).select(
-        "band", "value", "member", "group", "sketch", "_own", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high")
-    )
-
-    def likely(rows: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, PLACES)
-        ids, groups, own = (rows[name].to_numpy() for name in ("member", "group", "_own"))
-        agree = np.zeros((len(rows), len(rows)), np.uint8)
-        for place in np.ascontiguousarray(sketches.T):
-            agree += place[:, None] == place
-        near = (agree >= AGREE * PLACES) & (groups[:, None] != groups) & (ids[:, None] < ids)
-        if rows["_low"].iloc[0] != rows["_high"].iloc[0]:
-            near &= own[:, None] != own
-        first, second = np.nonzero(near)
-        return pd.DataFrame({"a": ids[first], "b": ids[second]})
-
-    return dealt.groupBy("band", "value", "_low", "_high").applyInPandas(likely, "a long, b long")
+    stray = F.col("group") != F.col("main")
+    members = members.join(features.select(F.col("doc_id").alias("member"), "bytes"), "member").checkpoint()
+
+    def chunks(whom: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(whom) / CHUNK, F.sum(F.when(whom, F.col("bytes"))) / CHUNK_BYTES)).cast("int")
+
+    parts = members.groupBy("band", "value").agg(chunks(stray).alias("_strays"), chunks(F.lit(True)).alias("_all")).checkpoint()
+    parted = members.join(parts, ["band", "value"])
+
+    def dealt(own: str, other: str, is_stray: bool) -> DataFrame:
+        """Each row goes to one chunk of its own side and meets every chunk of the other."""
+        return (parted.filter(stray) if is_stray else parted).select(
+            "band", "value", "member", "group", stray.alias("_stray"), F.lit(is_stray).alias("_asks"),
+            F.pmod(F.xxhash64("member"), own).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        )
+
+    both = dealt("_strays", "_all", True).unionByName(dealt("_all", "_strays", False))
+    told = both.join(features.select(F.col("doc_id").alias("member"), "sketch", "text"), "member")
+    return told.groupBy("band", "value", "_strays", "_all").applyInArrow(_linked_groups, "a long, b long").distinct()
+
+
+def _linked_groups(rows: pa.Table) -> pa.Table:
+    """Links that join the groups of the rows that ask to those of the others; one for each two groups."""
+    ids, asks, stray = (rows.column(name).to_numpy() for name in ("member", "_asks", "_stray"))
+    asking, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+    sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, PLACES)
+    agree = np.zeros((len(asking), len(others)), np.uint8)
+    for one, other in zip(np.ascontiguousarray(sketch[asking].T), np.ascontiguousarray(sketch[others].T)):
+        agree += one[:, None] == other
+    # Two strays meet twice, and are compared once.
+    near = (agree >= AGREE * PLACES) & (~stray[others] | (ids[asking][:, None] < ids[others]))
+
+    document, shingle, count = shingle_bags(rows.column("text"))
+    order = np.argsort(document, kind="stable")
+    document, count = document[order], count[order]
+    shingle = np.unique(shingle[order], return_inverse=True)[1]
+    bounds = np.searchsorted(document, np.arange(len(ids) + 1))
+    total = np.bincount(document, count, len(ids))
+    held = np.zeros(len(shingle), np.int64)
+    group = np.unique(rows.column("group").to_numpy(), return_inverse=True)[1]
+    links = []
+    for one, likely in zip(asking, near):
+        met = others[likely & (group[others] != group[one])]
+        if not len(met):
+            continue
+        own = slice(bounds[one], bounds[one + 1])
+        held[shingle[own]] = count[own]
+        sizes = bounds[met + 1] - bounds[met]
+        starts = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(bounds[met] - starts, sizes)
+        common = np.add.reduceat(np.minimum(held[shingle[at]], count[at]), starts)
+        held[shingle[own]] = 0
+        met = met[common / (total[one] + total[met] - common) >= SIMILAR]
+        joined, first = np.unique(group[met], return_index=True)
+        links += [(ids[one], ids[other]) for other in met[first]]
+        group[np.isin(group, joined)] = group[one]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def _links(pairs: DataFrame, features: DataFrame) -> DataFrame:

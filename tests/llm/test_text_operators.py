@@ -35,10 +35,11 @@ def bag(text):
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    base = prose(120)
-    edited = [" ".join(w if _random.random() > 0.015 else "changed" for w in base.split()) for _ in range(40)]
-    texts = [*ODD, base, base, *edited, *(prose(60) for _ in range(30))]
+def edits(text, share):
+    return " ".join(w if _random.random() > share else _random.choice(_words) for w in text.split())
+
+
+def groups_by_all_pairs(texts):
     bags, parent = list(map(bag, texts)), list(range(len(texts)))
 
     def root(i):
@@ -50,11 +51,30 @@ def test_near_duplicates_match_all_pairs(spark):
         for j, b in enumerate(bags[:i]):
             if a and b and (a & b).total() / (a | b).total() >= 0.8:
                 parent[max(root(i), root(j))] = min(root(i), root(j))
+    return {i: root(i) for i in range(len(texts))}
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    base = prose(120)
+    texts = [*ODD, base, base, *(edits(base, 0.015) for _ in range(40)), *(prose(60) for _ in range(30))]
     got = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
-    assert {r.doc_id: r.group_id for r in got} == {i: root(i) for i in range(len(texts))}
+    assert {r.doc_id: r.group_id for r in got} == groups_by_all_pairs(texts)
     assert len(got) == len(texts)
 
 
+def test_crowds_with_links_beside_the_largest_group(spark, monkeypatch):
+    """Many texts share most of their words; some are alike only among themselves."""
+    base = prose(150)
+    branches = [edits(base, 0.03) for _ in range(12)]
+    texts = [*(edits(base, _random.choice([0.01, 0.03, 0.05])) for _ in range(150)), *(edits(_random.choice(branches), 0.008) for _ in range(60))]
+    want = groups_by_all_pairs(texts)
+    assert sum(n > 1 for n in Counter(want.values()).values()) > 3
+    for chunk in (1024, 16):  # one chunk, then many
+        monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
+        got = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+        assert {r.doc_id: r.group_id for r in got} == want
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     passage = prose(60)
     texts = [*ODD, prose(80) + " " + passage + " " + prose(50), prose(33) + " " + passage + " " + prose(70), prose(200)]
