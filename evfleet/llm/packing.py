@@ -186,27 +186,30 @@ def pack(pieces: DataFrame) -> DataFrame:
     """Add sequence_id and offset to pieces with a ``length`` from 1 to a sequence's.
 
     Pieces are dealt at random into shards of about 8192, each packed in one
-    task; a shard leaves at most its last sequences partly filled.
+    task; a shard leaves at most its last sequences partly filled. Only lengths
+    are packed; all other columns, such as the ids, join their places afterwards.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     shards = max(1, round(pieces.count() / SHARD))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece"], ignore_index=True)
         sequence, offset = best_two_fit(rows["length"].to_numpy())
-        return rows.assign(sequence_id=rows.pop("_shard") * 2**32 + sequence, offset=offset)
+        return pd.DataFrame({"_row": rows["_row"], "sequence_id": rows["_shard"] * 2**32 + sequence, "offset": offset})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.withColumn("_shard", shard).groupBy("_shard").applyInPandas(
-        packed, f"{schema}, sequence_id long, offset long"
-    )
+    lengths = pieces.select("_row", "doc_id", "piece", "length", shard.alias("_shard"))
+    places = lengths.groupBy("_shard").applyInPandas(packed, "_row long, sequence_id long, offset long")
+    # Places are small: hashing them spares sorting the ids.
+    return pieces.join(places.hint("shuffle_hash"), "_row").drop("_row")
 
 
 def packed_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Tokenise and pack: where each piece of each document lies, with a checksum of its ids."""
-    pieces = token_pieces(documents, tokenizer)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Tokenise and pack: each piece of each document with its ids and its place.
+
+    A sequence is the ``ids`` of its pieces in the order of ``offset``.
+    """
+    return pack(token_pieces(documents, tokenizer))
 
 
 def default_tokenizer() -> str:
@@ -215,4 +218,6 @@ def default_tokenizer() -> str:
 
 
 def packed_documents_at(spark: SparkSession, root: str) -> DataFrame:
-    return packed_documents(read_table(spark, root, "documents"), default_tokenizer())
+    """Where each piece of each document lies, with a checksum of its ids."""
+    packed = packed_documents(read_table(spark, root, "documents"), default_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -110,6 +110,16 @@ def test_packing_is_gapless_and_tight(spark):
     assert len(bins) <= -(-sum(map(len, want.values())) // packing.SEQUENCE) + 2
 
 
+def test_packed_sequences_hold_all_token_ids(spark):
+    path = packing.default_tokenizer()
+    texts = [*ODD, *(prose(300) for _ in range(20)), prose(5000)]
+    plain = packing.WordEncoder(path).tokenizer
+    found: dict[int, list] = {}
+    for row in packing.packed_documents(documents(spark, texts), path).orderBy("doc_id", "piece").collect():
+        found.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
+    assert found == {i: [*plain.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_quality_tells_unseen_texts_apart(spark):
     noisy = lambda n: " ".join(w + "$$$ ###" for w in prose(n).split())
     texts = [*(prose(80) for _ in range(60)), *(noisy(80) for _ in range(60)), *ODD]
