@@ -23,6 +23,21 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(145, len(rows)))
 
 
+def test_near_vectors_that_share_a_direction(spark):
+    """Most signs are the same for all vectors, so many others lie between linked ones."""
+    random = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    common = unit(random.standard_normal(64))
+    vectors = unit(np.sqrt(0.93) * common + np.sqrt(0.07) * unit(random.standard_normal((12_000, 64))))
+    aside = random.standard_normal((600, 64))
+    aside = unit(aside - (aside * vectors[:600]).sum(axis=1, keepdims=True) * vectors[:600])
+    vectors = np.concatenate([vectors, 0.981 * vectors[:600] + np.sqrt(1 - 0.981**2) * aside])
+    near = np.argwhere(np.triu(vectors @ vectors.T >= 0.98, 1))
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, vector array<double>, label int")
+    got = {tuple(r) for r in embedding_groups.near_vector_links(table).collect()}
+    assert len(near) >= 600 and got == set(map(tuple, near.tolist()))
+
+
 def test_search_matches_brute_force(spark):
     random = np.random.default_rng(4)
     vectors = random.integers(-5, 6, (700, 6))
