@@ -67,13 +67,14 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def _small(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _small(numbers: np.ndarray, size: int = 4) -> bytes:
+    """Counts as unsigned numbers of ``size`` bytes: 4 do for a block, a corpus needs 8."""
+    return zstandard.compress(numbers.astype(f"<u{size}").view(np.uint8).reshape(-1, size).T.tobytes(), 1)
 
 
-def _numbers(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+def _numbers(data: bytes, size: int = 4) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{size}").ravel().astype(np.int64)
 
 
 _BLOCKS = "block long, role int, doc_ids array<long>, sizes array<int>, text binary, tokens long"
@@ -125,6 +126,28 @@ def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 ONLY_SCORED, TRAINING, TEACHING = 0, 1, 2
 
 
+def _corpus_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Corpus counts of a slice of all n-grams, for each block in the order it sent them."""
+    keys = [_unpacked(k) for k in rows["keys"]]
+    every, at = np.unique(np.concatenate(keys), return_inverse=True)
+    own = np.concatenate([_numbers(c) for c in rows["counts"]])
+    roles = np.repeat(rows["role"].to_numpy(), list(map(len, keys)))
+    trained = np.bincount(at, own * (roles != ONLY_SCORED), len(every)).astype(np.int64)
+    taught = np.bincount(at, own * (roles == TEACHING), len(every)).astype(np.int64)
+    word = (every & _KIND == _ONE) & (every != _START & ~_KIND)
+    ends = np.cumsum(list(map(len, keys)))
+    parts = [(trained[at[b - len(k) : b]], taught[at[b - len(k) : b]]) for k, b in zip(keys, ends)]
+    return pd.DataFrame(
+        {
+            "block": rows["block"],
+            "slot": rows["slot"],
+            "trained": [_small(a, 8) for a, _ in parts],
+            "taught": [_small(b, 8) if r == TEACHING else None for (_, b), r in zip(parts, rows["role"])],
+            "words": np.where(np.arange(len(rows)) == 0, np.count_nonzero(word & (trained > 0)), 0),
+        }
+    )
+
+
 def score_texts(documents: DataFrame, role: Column) -> DataFrame:
     """Score every whole text by a model of the training texts.
 
@@ -153,36 +176,15 @@ def score_texts(documents: DataFrame, role: Column) -> DataFrame:
                 types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["slot", "block", "role", "keys", "counts"])
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        """Corpus counts of a slice of all n-grams, for each block in the order it sent them."""
-        keys = [_unpacked(k) for k in rows["keys"]]
-        every, at = np.unique(np.concatenate(keys), return_inverse=True)
-        own = np.concatenate([_numbers(c) for c in rows["counts"]])
-        roles = np.repeat(rows["role"].to_numpy(), list(map(len, keys)))
-        trained = np.bincount(at, own * (roles != ONLY_SCORED), len(every)).astype(np.int64)
-        taught = np.bincount(at, own * (roles == TEACHING), len(every)).astype(np.int64)
-        word = (every & _KIND == _ONE) & (every != _START & ~_KIND)
-        ends = np.cumsum(list(map(len, keys)))
-        parts = [(trained[at[b - len(k) : b]], taught[at[b - len(k) : b]]) for k, b in zip(keys, ends)]
-        return pd.DataFrame(
-            {
-                "block": rows["block"],
-                "slot": rows["slot"],
-                "trained": [_small(a) for a, _ in parts],
-                "taught": [_small(b) if r == TEACHING else None for (_, b), r in zip(parts, rows["role"])],
-                "words": np.where(np.arange(len(rows)) == 0, np.count_nonzero(word & (trained > 0)), 0),
-            }
-        )
-
     sent = blocks.select("block", "role", "sizes", "text").mapInArrow(send, "slot int, block long, role int, keys binary, counts binary")
-    counted = stored(sent.groupBy("slot").applyInPandas(count, "block long, slot int, trained binary, taught binary, words long"), "counts")
+    counted = stored(sent.groupBy("slot").applyInPandas(_corpus_counts, "block long, slot int, trained binary, taught binary, words long"), "counts")
     words = counted.agg(F.sum("words")).first()[0] or 0
 
     def looked_up(block: pd.DataFrame, counts: pd.DataFrame, column: str):
         """For each token of a block: its count, its pair's and its context's."""
         token, pair, lengths = _keys(_texts(block["sizes"].iloc[0], block["text"].iloc[0]))
         keys = np.unique(np.concatenate([token, pair, [_START & ~_KIND]]))
-        found = np.concatenate([_numbers(c) for c in counts.sort_values("slot")[column]])
+        found = np.concatenate([_numbers(c, 8) for c in counts.sort_values("slot")[column]])
         single, double = found[np.searchsorted(keys, token)], found[np.searchsorted(keys, pair)]
         context = np.concatenate([[0], single[:-1]])
         context[np.cumsum(lengths) - lengths] = found[np.searchsorted(keys, _START & ~_KIND)]

@@ -7,10 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from evfleet.llm import near_duplicates, packing, pieces, quality, repeated_passages
+from evfleet.llm import language_model, near_duplicates, packing, pieces, quality, repeated_passages
 from evfleet.llm.language_model import ONLY_SCORED, TEACHING, TRAINING, score_texts
 
 _random = random.Random(7)
@@ -145,6 +146,14 @@ def test_language_model_counts_every_token(spark):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_corpus_counts_beyond_32_bits():
+    keys, counts = language_model._packed(np.array([8, 10], np.uint64)), language_model._small(np.array([3_000_000_000, 1]))
+    rows = pd.DataFrame({"slot": 0, "block": range(3), "role": TEACHING, "keys": [keys] * 3, "counts": [counts] * 3})
+    got = language_model._corpus_counts(rows)
+    for data in [*got["trained"], *got["taught"]]:
+        assert language_model._numbers(data, 8).tolist() == [9_000_000_000, 3]
+
+
 def test_pieces_give_the_text_back_and_score_best(spark):
     model = pieces.PieceModel(pieces.default_model())
     scores = {piece: value for piece, (_, _, value) in model.automaton.items()}
