@@ -64,7 +64,10 @@ def parse_decimal(
     is out of range when its rounded magnitude reaches ``limit``.
     """
     parses = F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
-    wide = F.regexp_replace(text, "_", "").try_cast(_WIDE)
+    plain = F.regexp_replace(text, "_", "")
+    # zero whatever the exponent, or an exponent so far below zero that nothing is left
+    zero = ~F.regexp_replace(plain, "[eE].*$", "").rlike("[1-9]") | plain.rlike("[eE]-0*[1-9][0-9]{9,}$")
+    wide = F.when(zero, F.lit(0).cast(_WIDE)).otherwise(plain.try_cast(_WIDE))
     rounded = F.round(wide, scale)
     fits = wide.isNotNull() & (F.abs(rounded) < F.lit(limit))
     value = F.when(parses & fits, rounded.cast(T.DecimalType(precision, scale)))

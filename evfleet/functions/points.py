@@ -10,6 +10,8 @@ from evfleet.functions.numbers import parse_decimal
 from evfleet.functions.text import ascii_digits, strip_unicode
 
 _POINT_SCHEMA = T.StructType([T.StructField("coordinates", T.ArrayType(T.StringType()))])
+# Follows the cell's object in a list, to show that the object ends where the cell does.
+_END = ',{"coordinates":["end"]}]'
 
 
 def _coordinate(text: Column) -> tuple[Column, Column]:
@@ -30,13 +32,17 @@ def decode_point(c: Column) -> tuple[Column, Column, Column]:
     The JSON reader returns each coordinate as text (a number as its JSON
     text, a string as its content), so both go through the same decimal
     parser, and booleans, objects and nulls fail it. Single quotes, which
-    JSON does not allow, are refused.
+    JSON does not allow, are refused. The reader stops after one value, so
+    the cell is read as the first of exactly two entries of a list; text after its
+    object would add entries or break the list.
     """
     body = F.btrim(c, F.lit(" \t\n\r"))
     framed = body.startswith("{") & body.endswith("}")
-    parsed = F.from_json(c, _POINT_SCHEMA, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    coords = parsed["coordinates"]
-    usable = framed & F.coalesce(F.size(coords) == 2, F.lit(False))
+    listed = F.concat(F.lit("["), c, F.lit(_END))
+    parsed = F.from_json(listed, T.ArrayType(_POINT_SCHEMA), {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    alone = (F.size(parsed) == 2) & (F.get(F.get(parsed, 1)["coordinates"], 0) == "end")
+    coords = F.get(parsed, 0)["coordinates"]
+    usable = framed & F.coalesce(alone & (F.size(coords) == 2), F.lit(False))
     lon, lon_over = _coordinate(F.get(coords, 0))
     lat, lat_over = _coordinate(F.get(coords, 1))
     parsed_lat = lat.isNotNull() | lat_over

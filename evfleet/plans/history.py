@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from evfleet.functions.time import utc_wall_clock
 from evfleet.plans.feed import checked_entries, document_totals, latest_entries
-from evfleet.schema import RECORD_COLUMNS, TABLE_COLUMNS, UPDATE_COLUMNS
+from evfleet.plans.reports import IN_STATE
+from evfleet.schema import BEV, RECORD_COLUMNS, TABLE_COLUMNS, UPDATE_COLUMNS
 from evfleet.sources.tables import read_table
 
 
@@ -273,3 +274,56 @@ def county_churn(registrations: DataFrame, kept: DataFrame) -> DataFrame:
 def county_churn_at(spark: SparkSession, root: str) -> DataFrame:
     files, kept, reg = _feed(spark, root)
     return county_churn(reg, accepted_kept_entries(files, kept))
+
+
+def county_fleet_by_month(registrations: DataFrame, kept: DataFrame, feed_files: DataFrame, state: str = IN_STATE) -> DataFrame:
+    """In-state vehicles per county at the end of every month, and the change since the month before.
+
+    Months run from the first to the last fetch (UTC), none left out. Every
+    version of a vehicle adds one to its own county from its month on and takes
+    one from the county of the version before; both cancel unless the vehicle
+    moved or changed its type. Rows without a vehicle key only add. Summing these
+    steps along the calendar gives each month without a copy of the table.
+    NULL counties count as 'Unknown'. ``kept`` holds the accepted entries.
+    """
+    span = feed_files.agg(*(f(F.trunc(utc_wall_clock(F.col("fetched_at")), "month")) for f in (F.min, F.max))).first()
+    first, last = map(F.lit, span)
+    label = ["state", "county", "ev_type"]
+    versions = key_versions(registrations, kept)
+    keyless = registrations.select(F.lit(None).cast("timestamp").alias("fetched_at"), "dol_vehicle_id", *label).unionByName(
+        kept.select("fetched_at", "dol_vehicle_id", *label)
+    )
+
+    def step(values: Column | None, by: int) -> Column:
+        own = [F.col(c) if values is None else values[c] for c in label]
+        return F.struct(*(c.alias(name) for name, c in zip(label, own)), F.lit(by).alias("by"))
+
+    month = F.coalesce(F.trunc(utc_wall_clock(F.col("fetched_at")), "month"), first.cast("date")).alias("month")
+    moved = F.col("prev").isNull() | ~F.struct(*label).eqNullSafe(F.struct(*(F.col("prev")[c].alias(c) for c in label)))
+    both = F.when(F.col("prev").isNull(), F.array(step(None, 1))).otherwise(F.array(step(None, 1), step(F.col("prev"), -1)))
+    steps = versions.filter(moved).select(month, F.inline(both)).unionByName(
+        keyless.filter("dol_vehicle_id IS NULL").select(month, *label, F.lit(1).alias("by"))
+    )
+    electric = F.when(F.col("ev_type") == BEV, F.col("by")).otherwise(0)
+    changes = (
+        steps.filter(F.col("state") == state)
+        .groupBy(F.coalesce("county", F.lit("Unknown")).alias("county"), "month")
+        .agg(F.sum("by").alias("by"), F.sum(electric).alias("electric"))
+    )
+    calendar = F.explode(F.sequence(first.cast("date"), last.cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    grid = changes.select("county").distinct().select("county", calendar).join(changes, ["county", "month"], "left")
+    county = Window.partitionBy("county")
+    so_far = county.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = grid.select(
+        "month",
+        "county",
+        F.coalesce(F.sum("by").over(so_far), F.lit(0)).alias("vehicles"),
+        F.coalesce(F.sum("electric").over(so_far), F.lit(0)).alias("battery_electric"),
+        F.when(F.col("month") > first, F.coalesce("by", F.lit(0))).alias("change"),
+    )
+    return counted.withColumn("_most", F.max("vehicles").over(county)).filter("_most > 0").drop("_most")
+
+
+def county_fleet_by_month_at(spark: SparkSession, root: str) -> DataFrame:
+    files, kept, reg = _feed(spark, root)
+    return county_fleet_by_month(reg, accepted_kept_entries(files, kept), files)

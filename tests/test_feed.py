@@ -68,7 +68,8 @@ NUMBER_CASES = [
     ("1,000", None, "1000.00"), ("1e3", None, "1000.00"), ("12.0", None, "12.00"),
     ("1.005", None, "1.01"), ("-0.125", None, "-0.13"), ("nan", None, None),
     ("inf", None, None), ("２０２３", 2023, "2023.00"), (".5", None, "0.50"),
-    ("525e2", None, "52500.00"),
+    ("525e2", None, "52500.00"), ("0e999", None, "0.00"), ("-0.0e9999999999", None, "0.00"),
+    ("1e-999", None, "0.00"), ("7e-99999999999", None, "0.00"),
 ]
 
 
@@ -117,6 +118,10 @@ POINT_CASES = [
     ("{'coordinates': [1, 2]}", None, False),
     ('{"coordinates": [1000, 2]}', None, True),
     ('{"coordinates": [1, 2]} trailing', None, False),
+    ('{"coordinates": [-122, 47]} {"a": 1}', None, False),
+    ('{"coordinates": [-122, 47]}, {"a": 1}', None, False),
+    ('{"coordinates": [-122, 47]}] [{"a": 1}', None, False),
+    ('{"coordinates": [-122, 47], "b": [{}]}', ("47.000000", "-122.000000"), False),
 ]
 
 
