@@ -9,12 +9,16 @@ unpacked ones if those fill the gap more tightly.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,77 +28,72 @@ from evfleet.llm.words import slices
 from evfleet.sources.tables import read_table
 
 #: Tokens in a sequence, the id that ends each document, pieces packed in
-#: one task, and words whose ids a Python worker remembers.
-SEQUENCE, END, SHARD, REMEMBERED = 4096, 1, 8192, 1_000_000
+#: one task, and parts of words whose ids a Python worker remembers.
+SEQUENCE, END, SHARD, REMEMBERED = 4096, 1, 8192, 200_000
 
 
 class WordEncoder:
     """Token ids of texts, from a tokenizer whose tokens never reach over a space.
 
-    Ids are kept as little-endian unsigned 32-bit numbers. Each word is
-    tokenised once and remembered; a full stop or comma after a word of
-    letters is a token of its own. Letters are tokenised many words at a
-    time, as each of these ends with the only token that can end a word.
+    Each different word of a batch is tokenised once. The parts of a word (letters,
+    one digit, or other characters, as the tokenizer splits them) go straight
+    to its merge table where normalisation leaves them as they are; all other words
+    take the tokenizer's full path.
     """
 
+    #: How the tokenizer splits words of ASCII characters.
+    PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
-        self.ends = np.zeros(1 + self.tokenizer.get_vocab_size(), bool)
-        self.ends[ends] = True
-        self.marks = {mark: ids.tobytes() for mark, ids in zip(".,", self._encode([".", ","]))}
-        self.known: dict[str, bytes] = {}
-        self.several: set[str] = set()  # words of letters that normalisation splits
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        letters = [w for w in words if w.isalpha()]
-        others = [w for w in words if not w.isalpha()]
-        lots = [letters[i : i + 100] for i in range(0, len(letters), 100)]
-        for lot, ids in zip(lots, self._encode([" ".join(lot) for lot in lots])):
-            stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-            if len(stops) == len(lot):
-                data = ids.tobytes()
-                self.known.update(zip(lot, [data[a:b] for a, b in zip([0, *stops], stops)]))
-            else:
-                self.several.update(lot)
-                others += lot
-        self.known.update(zip(others, (ids.tobytes() for ids in self._encode(others))))
-
-    def _look_up(self, words: list[str], missing: set[str]) -> list[bytes | None]:
-        get, marks = self.known.get, self.marks
-        found = list(map(get, words))
-        if None in found:
-            for i in [i for i, ids in enumerate(found) if ids is None]:
-                word = words[i]
-                stem = word[:-1]
-                if word[-1:] in marks and stem.isalpha() and stem not in self.several:
-                    if ids := get(stem):
-                        found[i] = ids + marks[word[-1]]
-                    else:
-                        missing.add(stem)
-                else:
-                    missing.add(word)
-        return found
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
+        self.model = self.tokenizer.model
+        # The merge table writes each byte as a character: itself if it is visible, else one from 256 on.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = (b for b in range(256) if b not in set(visible))
+        self.characters = {b: 256 + i for i, b in enumerate(hidden)}
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def _part(self, part: str) -> tuple[int, ...]:
+        ids = self.known.get(part)
+        if ids is None:
+            as_bytes = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.characters)
+            ids = self.known[part] = tuple([token.id for token in self.model.tokenize(as_bytes)])
+        return ids
+
+    def _word(self, word: str) -> tuple[int, ...] | None:
+        """Ids of a word in lower case, or None if it has to take the full path."""
+        if "<|" in word:  # perhaps the name of a special token
+            return None
+        if word.isascii():
+            word = word.lower()
+            return self._part(word) if word.isalpha() else tuple(chain.from_iterable(map(self._part, self.PARTS.findall(word))))
+        stem = word[:-1] if word[-1] in ".," else word
+        if stem.isalpha() and stem == stem.lower() and is_normalized("NFC", stem):
+            return self._part(stem) if stem is word else self._part(stem) + self._part(word[-1])
+        return None
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin (and the last ones end)."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        texts = texts.cast(pa.large_string()).fill_null("")
         # Case does not matter, but the names of special tokens are matched as written.
-        split = [(t if "<|" in t else t.encode().lower().decode()).split(" ") for t in texts]
-        found: list = [None] * len(split)
-        rest = range(len(split))
-        while rest:
-            missing: set[str] = set()
-            for i in rest:
-                found[i] = self._look_up(split[i], missing)
-            self._learn(list(missing))
-            rest = [i for i in rest if None in found[i]]
-        return list(map(b"".join, found))
+        lowered = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.split_pattern(pc.replace_substring(lowered, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
+        found = list(map(self._word, different))
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, encoded in zip(rest, self.tokenizer.encode_batch_fast([different[i] for i in rest], add_special_tokens=False)):
+            found[i] = encoded.ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = pa.LargeListArray.from_arrays(ends, pa.array(np.fromiter(chain.from_iterable(found), np.uint32, ends[-1])))
+        places = words.indices.to_numpy()
+        begins = np.concatenate([[0], np.cumsum(sizes[places])])
+        offsets = split.offsets.to_numpy()
+        return ids.take(words.indices).flatten().to_numpy(), begins[offsets - offsets[0]]
 
 
 @lru_cache(1)
@@ -115,11 +114,11 @@ def token_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
         encode = _encoder(tokenizer)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", 8 << 20):
                 rows = []
-                encoded = encode([text or "" for text in part.column("text").to_pylist()])
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):
-                    ids += end
+                every, begins = encode(part.column("text"))
+                for doc_id, low, high in zip(part.column("doc_id").to_pylist(), begins[:-1], begins[1:]):
+                    ids = every[low:high].astype("<u4").tobytes() + end
                     for piece, at in enumerate(range(0, len(ids), 4 * SEQUENCE)):
                         own = ids[at : at + 4 * SEQUENCE]
                         rows.append((doc_id, piece, at // 4, len(own) // 4, own))
