@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections import Counter, deque
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import ahocorasick
 import numpy as np
@@ -29,6 +31,55 @@ SPACE = "▁"  # stands for a space inside pieces
 UNKNOWN = 10.0
 #: Stretches of text whose pieces a Python worker remembers.
 REMEMBERED = 600_000
+#: Characters up to which stretches are segmented together, and how many of them at once.
+SHORT, LOT = 64, 20_000
+
+
+class CommonPieces:
+    """The automaton of all pieces made of the most common characters, as arrays.
+
+    State 0 is the start. ``step`` leads on from a state by a character's
+    number, ``ending`` is the state of the longest piece that ends in a state (0: none),
+    ``piece`` its id, and ``shorter`` the output link to the next shorter one.
+    """
+
+    #: Characters that count as common besides those of ASCII. Each is a piece itself.
+    MOST = 60
+
+    def __init__(self, pieces: dict[str, int]):
+        times = Counter(chain.from_iterable(pieces))
+        common = [c for c in pieces if len(c) == 1 and c.isascii()]
+        common += [c for c, _ in times.most_common() if c in pieces and not c.isascii()][: self.MOST]
+        self.numbers = np.zeros(1 + max(map(ord, common)), np.int64)
+        self.numbers[[ord(c) for c in common]] = range(1, 1 + len(common))
+        self.other = re.compile(f"[^{re.escape(''.join(common))}]")
+        children: list[dict[int, int]] = [{}]
+        named = {}
+        for piece, i in pieces.items():
+            if not self.other.search(piece):
+                state = 0
+                for letter in self.letter(piece).tolist():
+                    if letter not in children[state]:
+                        children[state][letter] = len(children)
+                        children.append({})
+                    state = children[state][letter]
+                named[state] = i
+        self.step = np.zeros((len(children), 1 + len(common)), np.int32)
+        self.piece, self.ending, self.shorter = (np.zeros(len(children), np.int32) for _ in range(3))
+        waiting = deque([(0, 0)])  # a state and the longest other one that it ends with
+        while waiting:
+            state, suffix = waiting.popleft()
+            onward = self.step[suffix].copy()
+            self.shorter[state] = self.ending[suffix]
+            self.ending[state] = state if state in named else self.ending[suffix]
+            self.piece[state] = named.get(state, 0)
+            for letter, child in children[state].items():
+                waiting.append((child, int(onward[letter]) if state else 0))
+                onward[letter] = child
+            self.step[state] = onward
+
+    def letter(self, text: str) -> np.ndarray:
+        return self.numbers[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
 
 
 class PieceModel:
@@ -46,22 +97,28 @@ class PieceModel:
         self.bytes = {self.surface[i][0]: i for i in ids if model.is_byte(i)}
         self.unknown = model.unk_id()
         special = lambda i: model.is_control(i) or model.is_unused(i) or model.is_byte(i) or i == self.unknown
-        normal = {model.id_to_piece(i): (i, model.get_score(i)) for i in ids if not special(i)}
-        self.worst = min(score for _, score in normal.values()) - UNKNOWN
+        normal = {model.id_to_piece(i): i for i in ids if not special(i)}
+        self.scores = np.array([model.get_score(i) for i in ids])
+        self.lengths = np.array([len(model.id_to_piece(i)) for i in ids])
+        self.worst = min(self.scores[i] for i in normal.values()) - UNKNOWN
         self.automaton = ahocorasick.Automaton()
-        for piece, (i, score) in normal.items():
-            self.automaton.add_word(piece, (len(piece), i, score))
+        for piece, i in normal.items():
+            self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
+        # Characters of ASCII without a piece are spelt as bytes, at the price of an unknown one.
+        spelt = {chr(c): self.bytes.get(c, self.unknown) for c in range(128) if chr(c) not in normal}
+        self.scores[list(spelt.values())], self.lengths[list(spelt.values())] = self.worst, 1
+        self.common = CommonPieces(normal | spelt)
         # If no piece goes on after a word's end, words can be encoded one by one.
         inside = any(SPACE in piece.lstrip(SPACE) for piece in normal)
         self.stretches = re.compile(r"(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
 
     def _segment(self, text: str) -> bytes:
-        """Ids of the best segmentation; of equally good ones, that with the longest last piece."""
+        """Ids of the best segmentation of a stretch of any length, position by position."""
         score = [0.0] + [-np.inf] * len(text)
         last: list = [(1, self.unknown)] * (len(text) + 1)
-        reached = 0
+        lengths, scores, reached = self.lengths, self.scores, 0
 
         def pass_by(place: int) -> None:
             """Let every character up to ``place`` also count as unknown."""
@@ -71,37 +128,75 @@ class PieceModel:
                 if score[reached - 1] + self.worst > score[reached]:
                     score[reached], last[reached] = score[reached - 1] + self.worst, (1, self.unknown)
 
-        for end, (size, piece, value) in self.automaton.iter(text):
+        for end, piece in self.automaton.iter(text):
+            size, value = lengths[piece], scores[piece]
             if reached < end:
                 pass_by(end)
             total = score[end + 1 - size] + value
             if total > score[end + 1] or total == score[end + 1] and size > last[end + 1][0]:
                 score[end + 1], last[end + 1] = total, (size, piece)
         pass_by(len(text))
-        ids, at = [], len(text)
+        return self._ids(text, [piece for _, piece in last], [size for size, _ in last], 0)
+
+    def _segment_many(self, stretches: list[str]) -> list[bytes]:
+        """The same for many stretches of common characters, which advance side by side, a character at a time."""
+        t = self.common
+        sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        order = np.argsort(-sizes, kind="stable")  # the longest first, so that those still going are the first ones
+        begins, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        letters = t.letter("".join(stretches))
+        state = np.zeros(len(sizes), np.int32)
+        score = np.zeros((int(sizes[0]) + 1, len(sizes)))
+        last = np.zeros(score.shape, np.int32)
+        for end in range(1, len(score)):
+            going = np.searchsorted(-sizes, -end, "right")
+            state = t.step[state[:going], letters[begins[:going] + end - 1]]
+            best, own = np.full(going, -np.inf), np.arange(going)
+            found = t.ending[state]
+            while len(own):  # the longest piece that ends here, then the others along the output links
+                piece = t.piece[found]
+                total = score[end - self.lengths[piece], own] + self.scores[piece]
+                better = total > best[own]
+                best[own[better]], last[end, own[better]] = total[better], piece[better]
+                found = t.shorter[found]
+                own, found = own[found > 0], found[found > 0]
+            score[end, :going] = best
+        ids, at, own = [], sizes.copy(), np.arange(len(sizes))
+        while len(own):  # from the end of each stretch to its begin
+            piece = last[at[own], own]
+            ids.append((own, piece))
+            at[own] -= self.lengths[piece]
+            own = own[at[own] > 0]
+        owner, piece = (np.concatenate(column[::-1]) for column in zip(*ids))
+        data = piece[np.argsort(owner, kind="stable")].astype("<i4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(owner, minlength=len(sizes)))
+        encoded = [data[low:high] for low, high in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        return [encoded[i] for i in np.argsort(order).tolist()]
+
+    def _ids(self, stretch: str, last: list[int], back: list[int], begin: int) -> bytes:
+        """Follow the best pieces from the end of a stretch to its begin."""
+        ids, at = [], len(stretch)
         while at:
-            size, piece = last[at]
+            piece = last[begin + at]
             if piece == self.unknown and self.bytes:
-                ids += [self.bytes[b] for b in reversed(text[at - 1].encode())]
+                ids += [self.bytes[b] for b in reversed(stretch[at - 1].encode())]
             else:
                 ids.append(piece)
-            at -= size
-        return np.array(ids[::-1], "<i4").tobytes()
+            at -= back[begin + at]
+        return array("i", ids[::-1]).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian 32-bit numbers; none for a null or empty text."""
-        if not text:
-            return b""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit numbers; none for a null or empty text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        stretches = self.stretches.findall(SPACE + text.replace(" ", SPACE))
-        found = list(map(self.known.get, stretches))
-        if None in found:
-            for i in [i for i, ids in enumerate(found) if ids is None]:
-                stretch = stretches[i]
-                found[i] = self.known.get(stretch) or self._segment(stretch)
-                self.known[stretch] = found[i]
-        return b"".join(found)
+        split = [self.stretches.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        new = set(chain.from_iterable(split)).difference(self.known)
+        rare = self.common.other.search
+        short = [stretch for stretch in new if len(stretch) <= SHORT and not rare(stretch)]
+        for lot in (short[i : i + LOT] for i in range(0, len(short), LOT)):
+            self.known.update(zip(lot, self._segment_many(lot)))
+        self.known.update((stretch, self._segment(stretch)) for stretch in new.difference(short))
+        return [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
 
     def decode(self, ids: list[int] | None) -> str:
         text = b"".join(map(self.surface.__getitem__, ids or [])).decode(errors="replace")
@@ -122,7 +217,7 @@ def encode_pieces(path: str) -> Callable:
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = [_model(path).encode(text.as_py()) for text in texts]
+        encoded = _model(path).encode(texts.to_pylist())
         ends = np.array([0, *accumulate(len(ids) // 4 for ids in encoded)], np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), "<i4"))
 

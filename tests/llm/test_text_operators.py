@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,14 +157,20 @@ def test_corpus_counts_beyond_32_bits():
 
 def test_pieces_give_the_text_back_and_score_best(spark):
     model = pieces.PieceModel(pieces.default_model())
-    scores = {piece: value for piece, (_, _, value) in model.automaton.items()}
+    scores = {piece: model.scores[i] for piece, i in model.automaton.items()}
     for word in _words[:300]:
         text = pieces.SPACE + word
         best = [0.0]
         for end in range(1, len(text) + 1):
             best.append(max(best[s] + scores.get(text[s:end], model.worst * (end - s)) for s in range(end)))
-        ids = np.frombuffer(model.encode(word), "<i4")
+        ids = np.frombuffer(model.encode([word])[0], "<i4")
         assert sum(scores[model.surface[i].decode().replace(" ", pieces.SPACE)] for i in ids) == best[-1]
+    # words of common characters advance side by side; the others, and long ones, go one by one
+    mixed = ["".join(_random.choices("abe é\n.,ß中▁\x00😀", k=_random.randint(1, 80))) for _ in range(2000)]
+    stretches = sorted({stretch for text in mixed for stretch in model.stretches.findall(text)})
+    common = [stretch for stretch in stretches if not model.common.other.search(stretch)]
+    assert 100 < len(common) < len(stretches)
+    assert model._segment_many(common) == list(map(model._segment, common))
     path = pieces.default_model()
     ids = documents(spark, ODD).select("text", pieces.encode_pieces(path)("text").alias("ids"))
     for row in ids.withColumn("back", pieces.decode_pieces(path)("ids")).collect():
@@ -177,3 +184,14 @@ def test_empty_tables(spark):
     assert packing.packed_documents(none, packing.default_tokenizer()).count() == 0
     assert score_texts(none, F.lit(TRAINING)).count() == 0
     assert os.path.exists(pieces.default_model())
+
+
+def test_words_get_the_ids_of_the_whole_tokenizer():
+    """Names of special tokens, contractions, capitals and characters that normalisation changes, all made up."""
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    alphabet = "aAbZ éÉß.,'s!#1٣\t\n\xa0́<|>_-Σσİı'tllreK½ 한😀\x00\x85"
+    texts = ["A<|endoftext|>b <|startoftext|> X", "don't I'LL", "naïve. É.", "", None, " \n "]
+    texts += ["".join(_random.choices(alphabet, k=_random.randint(1, 60))) for _ in range(5000)]
+    ids, begins = encoder(pa.array(texts))
+    want = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [e.ids for e in want]
