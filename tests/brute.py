@@ -36,7 +36,8 @@ def clean_int(s):
 
 
 def _decimal(t: str):
-    return Decimal(t.replace("_", ""))
+    # Decimal refuses very large exponents, also those of zero
+    return Decimal(t.replace("_", "")) if float(t) else Decimal(0)
 
 
 def clean_price(s):
