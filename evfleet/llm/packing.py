@@ -78,6 +78,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         texts = texts.cast(pa.large_string()).fill_null("")
+        texts = texts.take(pa.array(np.arange(len(texts))))  # a copy: ascii_lower misreads slices of an array
         # Case does not matter, but the names of special tokens are matched as written.
         lowered = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         split = pc.split_pattern(pc.replace_substring(lowered, "\n", " "), " ")

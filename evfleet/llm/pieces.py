@@ -33,6 +33,8 @@ UNKNOWN = 10.0
 REMEMBERED = 600_000
 #: Characters up to which stretches are segmented together, and how many of them at once.
 SHORT, LOT = 64, 20_000
+#: Characters of text that are split and looked up at a time.
+TOGETHER = 1 << 20
 
 
 class CommonPieces:
@@ -187,6 +189,11 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; none for a null or empty text."""
+        ends = np.cumsum([len(text or "") for text in texts])
+        cuts = [0, *np.flatnonzero(np.diff(ends // TOGETHER)) + 1, len(texts)]
+        return [ids for low, high in zip(cuts, cuts[1:]) for ids in self._encode(texts[low:high])]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [self.stretches.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]

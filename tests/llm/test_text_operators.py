@@ -192,6 +192,6 @@ def test_words_get_the_ids_of_the_whole_tokenizer():
     alphabet = "aAbZ éÉß.,'s!#1٣\t\n\xa0́<|>_-Σσİı'tllreK½ 한😀\x00\x85"
     texts = ["A<|endoftext|>b <|startoftext|> X", "don't I'LL", "naïve. É.", "", None, " \n "]
     texts += ["".join(_random.choices(alphabet, k=_random.randint(1, 60))) for _ in range(5000)]
-    ids, begins = encoder(pa.array(texts))
+    ids, begins = encoder(pa.array(["Ünüsed é", *texts, None]).slice(1, len(texts)))
     want = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [e.ids for e in want]
