@@ -90,13 +90,14 @@ class PieceModel:
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(model.vocab_size())
-        self.surface = [
+        surface = [
             b"" if model.is_control(i) or model.is_unused(i)
             else bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
             else model.id_to_piece(i).replace(SPACE, " ").encode()
             for i in ids
         ]
-        self.bytes = {self.surface[i][0]: i for i in ids if model.is_byte(i)}
+        self.surfaces = pa.array(surface, pa.large_binary())
+        self.bytes = {surface[i][0]: i for i in ids if model.is_byte(i)}
         self.unknown = model.unk_id()
         special = lambda i: model.is_control(i) or model.is_unused(i) or model.is_byte(i) or i == self.unknown
         normal = {model.id_to_piece(i): i for i in ids if not special(i)}
@@ -205,9 +206,13 @@ class PieceModel:
         self.known.update((stretch, self._segment(stretch)) for stretch in new.difference(short))
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
 
-    def decode(self, ids: list[int] | None) -> str:
-        text = b"".join(map(self.surface.__getitem__, ids or [])).decode(errors="replace")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids; a null list gives an empty text."""
+        written = self.surfaces.take(ids.flatten())
+        begins = np.frombuffer(written.buffers()[1], np.int64)
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        data, cuts = memoryview(written.buffers()[2] or b""), begins[ends].tolist()
+        return [str(data[low:high], errors="replace").removeprefix(" ") for low, high in zip(cuts, cuts[1:])]
 
 
 @lru_cache(1)
@@ -236,7 +241,7 @@ def decode_pieces(path: str) -> Callable:
 
     @F.arrow_udf(StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([_model(path).decode(row.as_py()) for row in ids], pa.string())
+        return pa.array(_model(path).decode(ids), pa.string())
 
     return decode
 

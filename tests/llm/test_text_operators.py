@@ -164,7 +164,7 @@ def test_pieces_give_the_text_back_and_score_best(spark):
         for end in range(1, len(text) + 1):
             best.append(max(best[s] + scores.get(text[s:end], model.worst * (end - s)) for s in range(end)))
         ids = np.frombuffer(model.encode([word])[0], "<i4")
-        assert sum(scores[model.surface[i].decode().replace(" ", pieces.SPACE)] for i in ids) == best[-1]
+        assert sum(scores[model.surfaces[int(i)].as_py().decode().replace(" ", pieces.SPACE)] for i in ids) == best[-1]
     # words of common characters advance side by side; the others, and long ones, go one by one
     mixed = ["".join(_random.choices("abe é\n.,ß中▁\x00😀", k=_random.randint(1, 80))) for _ in range(2000)]
     stretches = sorted({stretch for text in mixed for stretch in model.stretches.findall(text)})
