@@ -168,9 +168,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     sketches = stored(texts.mapInArrow(_sketches, _SKETCH), "sketches")
     worded = sketches.filter(F.size("bands") > 0)
-    copies = worded.groupBy("bag").agg(F.min("doc_id").alias("copy_of")).checkpoint()
-    firsts = copies.join(worded.withColumnRenamed("doc_id", "copy_of"), ["bag", "copy_of"])
-    banded = firsts.select("copy_of", F.posexplode("bands").alias("band", "value"))
+    copies = worded.groupBy("bag").agg(F.min("doc_id").alias("copy_of"), F.min_by("bands", "doc_id").alias("bands")).checkpoint()
+    banded = copies.select("copy_of", F.posexplode("bands").alias("band", "value"))
     buckets = banded.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1").checkpoint()
     shared = banded.join(buckets, ["band", "value"]).withColumnRenamed("copy_of", "member").checkpoint()
     company = shared.groupBy("member").agg(F.sum("size").alias("company"))
@@ -197,9 +196,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     apart = grouped.join(strays, ["band", "value"]).filter("group != stray_group")
     more = _links(_pairs(apart, "member", "stray"), features)
     crowded = _crowded_links(open_members.filter(~small), features)
-    groups = connected_components(links.unionByName(more).unionByName(crowded).toDF("src", "dst"))
-
-    classes = worded.select("bag", "doc_id").join(copies, "bag").drop("bag")
+    between = more.unionByName(crowded)
+    for side in ("a", "b"):
+        own = groups.select(F.col("member").alias(side), "group")
+        between = between.join(own, side, "left").withColumn(side, F.coalesce("group", side)).drop("group")
+    joined = connected_components(between.toDF("src", "dst")).toDF("group", "joined")
+    nodes = groups.unionByName(joined.select(F.col("group").alias("member"), "group")).distinct()
+    groups = nodes.join(joined, "group", "left").select("member", F.coalesce("joined", "group").alias("group"))
+
+    classes = worded.select("bag", "doc_id").join(copies.select("bag", "copy_of"), "bag").drop("bag")
     placed = classes.join(groups.toDF("copy_of", "group_id"), "copy_of", "left").select(
         "doc_id", F.coalesce("group_id", "copy_of").alias("group_id"), "copy_of"
     )
