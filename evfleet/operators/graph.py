@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def _written(df: DataFrame, what: Column) -> tuple[DataFrame, int]:
+    """``df`` cut from its lineage, and a count made while it was written."""
+    seen = Observation()
+    df = df.observe(seen, what.alias("n")).checkpoint()
+    return df, seen.get["n"]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
@@ -27,17 +34,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = both.groupBy(F.col("src").alias("node")).agg(
             F.least(F.min("dst"), F.col("src")).alias("component")
         )
-        ends = _follow(hooks.checkpoint())
+        ends = _follow(hooks)
         levels.append(ends)
-        left = (
+        left, edges_left = _written(
             left.join(ends.select(F.col("node").alias("src"), F.col("component").alias("_src")), "src")
             .join(ends.select(F.col("node").alias("dst"), F.col("component").alias("_dst")), "dst")
             .filter("_src != _dst")
             .select(F.least("_src", "_dst").alias("src"), F.greatest("_src", "_dst").alias("dst"))
-            .distinct()
-            .checkpoint()
+            .distinct(),
+            F.count(F.lit(1)),
         )
-        if left.isEmpty():
+        if not edges_left:
             break
     labels = levels.pop()
     while levels:
@@ -58,7 +65,7 @@ def _look_up(labels: DataFrame, nexts: DataFrame) -> DataFrame:
 def _follow(hooks: DataFrame) -> DataFrame:
     """Follow chains of hooks to their ends, doubling the stride each round."""
     while True:
-        step = _look_up(hooks, hooks).checkpoint()
+        step, moved = _written(_look_up(hooks, hooks), F.count_if("_moved"))
         hooks = step.select("node", "component")
-        if step.filter("_moved").isEmpty():
+        if not moved:
             return hooks
