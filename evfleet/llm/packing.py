@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -29,7 +28,7 @@ from evfleet.sources.tables import read_table
 
 #: Tokens in a sequence, the id that ends each document, pieces packed in
 #: one task, and parts of words whose ids a Python worker remembers.
-SEQUENCE, END, SHARD, REMEMBERED = 4096, 1, 8192, 200_000
+SEQUENCE, END, SHARD, REMEMBERED = 4096, 1, 8192, 100_000
 
 
 class WordEncoder:
@@ -97,11 +96,6 @@ class WordEncoder:
         return ids.take(words.indices).flatten().to_numpy(), begins[offsets - offsets[0]]
 
 
-@lru_cache(1)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 def token_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Tokenise whole texts: doc_id, piece (from 0), start, length, ids.
 
@@ -112,10 +106,10 @@ def token_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer)
+        encode = WordEncoder(tokenizer)  # for this task alone, as idle workers would keep it in memory
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 rows = []
                 every, begins = encode(part.column("text"))
                 for doc_id, low, high in zip(part.column("doc_id").to_pylist(), begins[:-1], begins[1:]):
@@ -126,6 +120,7 @@ def token_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 names = ["doc_id", "piece", "start", "length", "ids"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+        pa.default_memory_pool().release_unused()
 
     return documents.select("doc_id", "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary"
