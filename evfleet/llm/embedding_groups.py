@@ -128,12 +128,17 @@ def _sorted_passes(vectors: DataFrame, numbers: range, least: float) -> DataFram
 
 
 def _in_chunk_pairs(rows: DataFrame, key: str, member: str) -> DataFrame:
-    """Deal the rows of each ``key`` into chunks, and each two chunks (_low, _high) together; _own is a row's chunk."""
+    """Deal the rows of each ``key`` into chunks, and each two chunks (_low, _high) together; _own is a row's chunk.
+
+    The rows leave spread by all three columns. Else Spark would keep them where the
+    join put them, and all chunks of a common key in one task.
+    """
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / CROWD).cast("int").alias("_chunks"))
     own = F.pmod(F.xxhash64(member), F.col("_chunks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
     dealt = rows.join(sizes, key).withColumn("_own", own).withColumn("_other", other)
-    return dealt.withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")}).drop("_chunks", "_other")
+    dealt = dealt.withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
+    return dealt.drop("_chunks", "_other").repartition(key, "_low", "_high")
 
 
 def _near(rows: pd.DataFrame, least: float) -> np.ndarray:
