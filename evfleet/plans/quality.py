@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evfleet.functions.text import is_blank, strip_unicode
+from evfleet.operators.ordering import overtaken
 from evfleet.plans.feed import checked_entries
 from evfleet.schema import SOURCE_FIELDS, UPDATE_COLUMNS
 from evfleet.sources.header import (
@@ -269,41 +270,15 @@ def header_drift_at(spark: SparkSession, root: str) -> DataFrame:
 def late_landed_documents(feed_files: DataFrame) -> DataFrame:
     """Documents that landed after a document fetched later than them.
 
-    A document b overtakes d when it is later in (fetched_at, file_id)
-    order but landed first. Documents land after they are fetched, so b
-    was fetched before d landed: each d is paired only with documents
-    fetched on the days of its own delay (a range join on day buckets),
-    never with all documents.
+    ``overtaken_by`` counts the documents later in (fetched_at, file_id) order
+    that landed earlier; equal landing times do not count. A document may even
+    have landed before its own fetch time. The two orders are compared range
+    by range, so no pairs of documents are built.
     """
     docs = feed_files.select("file_id", "fetched_at", "landed_at")
-    day = F.expr("INTERVAL 1 DAY")
-    spans = docs.select(
-        F.col("file_id").alias("d_id"),
-        F.col("fetched_at").alias("d_fetched"),
-        F.col("landed_at").alias("d_landed"),
-        F.explode(
-            F.sequence(
-                F.to_date("fetched_at"),
-                F.greatest(F.to_date("landed_at"), F.to_date("fetched_at")),
-                day,
-            )
-        ).alias("bucket"),
-    )
-    cands = docs.select(
-        F.col("file_id").alias("b_id"),
-        F.col("fetched_at").alias("b_fetched"),
-        F.col("landed_at").alias("b_landed"),
-        F.to_date("fetched_at").alias("bucket"),
-    )
-    later = (F.col("b_fetched") > F.col("d_fetched")) | (
-        (F.col("b_fetched") == F.col("d_fetched")) & (F.col("b_id") > F.col("d_id"))
-    )
-    pairs = spans.join(cands, "bucket").filter(later & (F.col("b_landed") < F.col("d_landed")))
-    counts = pairs.groupBy("d_id").agg(F.countDistinct("b_id").alias("overtaken_by"))
-    delay = F.floor(
-        (F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("fetched_at"))) / F.lit(1_000_000)
-    ).cast("long")
-    return counts.join(docs, F.col("d_id") == F.col("file_id")).select(
+    fetched = ["fetched_at", "file_id"]
+    delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000)).cast("long")
+    return overtaken(docs, fetched, ["landed_at", *fetched]).filter("overtaken_by > 0").select(
         "file_id", "overtaken_by", delay.alias("delay_seconds")
     )
 
