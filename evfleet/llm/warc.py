@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)")
-_BREAK = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>")
+_BREAK = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>")
 _TAG = re.compile(r"""<[a-zA-Z/!?](?:"[^"<]*"|'[^'<]*'|[^"'<>])*+>|<[a-zA-Z/!?][^<>]*>""")
-_TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)(?:</title|\Z)")
+_TITLE = re.compile(r"(?is)<title\b[^<>]*>(.*?)(?:</title|\Z)")
 _LINK = re.compile(r"""(?i)<a\s[^<>]*?\bhref\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'|([^\s"'<>]+))""")
 _CHARSET = re.compile(rb"""(?i)charset\s*=\s*["']?([\w-]+)""")
 

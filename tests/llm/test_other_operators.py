@@ -52,6 +52,31 @@ def test_search_matches_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_search_takes_the_kth_score_to_other_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD", 150)
+    monkeypatch.setattr(vector_search, "QUERIES", 5)
+    test_search_matches_brute_force(spark)
+
+
+def test_tree_search_with_floors_ties_and_huge_numbers():
+    random = np.random.default_rng(6)
+    for scale, kind in (1, float), (2**40, object):
+        vectors = random.integers(-3, 4, (900, 3)).astype(object) * scale
+        ids, queries = random.permutation(900), vectors[:20]
+        for floor in vector_search.NO_FLOOR, 9 * scale**2:
+            found = vector_search.search_shard(ids, vectors.astype(kind), ids[:20], queries.astype(kind), [floor] * 20, 5)
+            want = []
+            for number, query in enumerate(queries):
+                scores = sorted((-int(v @ query), i) for v, i in zip(vectors, ids) if i != ids[number])[:5]
+                want += [(number, i, -s) for s, i in scores if -s >= floor]
+            assert [(n, int(i), int(s)) for n, i, s in found] == want
+
+
+def test_pages_with_many_unclosed_tags():
+    for part in "<p ", "<title ", "<a href ", "<!", '<a "':
+        assert len(warc.page_text(part * 300_000)) <= 300_000 * len(part)
+
+
 def test_url_rules(spark):
     urls = {
         "http://example.com/en/1": ("example.com/en/", "block"),
