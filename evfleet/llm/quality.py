@@ -130,6 +130,12 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = 800
     return QualityModel(model.good, model.bad, slope, intercept)
 
 
+def quality_score(model: QualityModel) -> F.Column:
+    """The probability that a row's ``text`` is good."""
+    difference = _difference(model)("text") if model.good else F.lit(0.0)
+    return 1 / (1 + F.exp(-(F.lit(model.slope) * difference + F.lit(model.intercept))))
+
+
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``: the probability, from 0 to 1, that a document is good.
 
@@ -137,9 +143,7 @@ def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     gets the curve's value at zero. All other columns stay as they are; a
     column named score is replaced.
     """
-    difference = _difference(model)("text") if model.good else F.lit(0.0)
-    steep = F.lit(model.slope) * difference + F.lit(model.intercept)
-    return documents.withColumn("score", 1 / (1 + F.exp(-steep)))
+    return documents.withColumn("score", quality_score(model))
 
 
 def _learns() -> F.Column:
@@ -162,5 +166,4 @@ def quality_scores_at(spark: SparkSession, root: str) -> DataFrame:
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier does not reject, with their own columns."""
     model = fit_quality_model(documents, labels.filter(_learns()))
-    scored = with_quality(documents.withColumnRenamed("score", "_score"), model)
-    return scored.filter("score >= 0.5").drop("score").withColumnRenamed("_score", "score")
+    return documents.filter(quality_score(model) >= 0.5)

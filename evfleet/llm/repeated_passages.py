@@ -132,11 +132,14 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     empty ones included, stay exactly as they are. ``n_chars``, if there is
     such a column, is counted anew where text was cut.
     """
+    own = "_spans"
+    while own in map(str.lower, documents.columns):
+        own = f"_{own}"
     span = F.struct("first_word", (F.col("first_word") + F.col("n_words")).alias("next_word"))
-    spans = repeated_passages(documents).groupBy("doc_id").agg(F.collect_list(span).alias("_spans"))
-    joined = documents.join(spans, "doc_id", "left").select(*documents.columns, "_spans")
-    whole = joined.filter("_spans IS NULL").drop("_spans")
-    cut = joined.filter("_spans IS NOT NULL").withColumn("text", cut_words("text", "_spans")).drop("_spans")
+    spans = repeated_passages(documents).groupBy("doc_id").agg(F.collect_list(span).alias(own))
+    joined = documents.join(spans, "doc_id", "left").select(*documents.columns, own)
+    whole = joined.filter(F.col(own).isNull()).drop(own)
+    cut = joined.filter(F.col(own).isNotNull()).withColumn("text", cut_words("text", own)).drop(own)
     if "n_chars" in documents.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return whole.unionByName(cut.filter(F.trim("text") != ""))
