@@ -20,7 +20,10 @@ from evfleet.schema import SOURCE_FIELDS, UPDATE_COLUMNS
 from evfleet.sources.header import (
     EXTRACT_RAW_FIELDS_SQL,
     RESOLVE_FEED_HEADER_SQL,
+    cells_to_fields,
     extract_raw_fields,
+    header_positions,
+    landed_entries,
     resolve_feed_header,
 )
 from evfleet.sources.tables import read_table
@@ -94,25 +97,28 @@ def row_copies_disagree_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_vehicle_ids(raw: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Entries whose raw key is not plain ASCII digits.
+    """Entries whose raw key is not plain ASCII digits, each once.
 
+    ``raw`` may hold landing copies: they are dropped only after the malformed
+    keys are picked out, so the well-formed entries are never shuffled.
     trimmed_matches_stored: the key without surrounding white space equals
-    a stored key. Semi and anti joins flag the entries without ever
-    multiplying them, even if stored keys repeat.
+    a stored key. Only distinct stored keys that match are joined, so entries
+    never multiply, even if stored keys repeat.
     """
-    bad = raw.filter(
+    picked = raw.filter(
         F.col("dol_vehicle_id").isNotNull() & ~F.col("dol_vehicle_id").rlike(r"^[0-9]+\z")
     ).select("file_id", "ord", F.col("dol_vehicle_id").alias("raw_value"))
+    bad = landed_entries(picked)
     bad = bad.withColumn("_trimmed", strip_unicode(F.col("raw_value")))
     stored = registrations.select(F.col("dol_vehicle_id").alias("_key")).filter(F.col("_key").isNotNull())
-    cond = F.col("_trimmed") == F.col("_key")
-    hit = bad.join(stored, cond, "left_semi").withColumn("trimmed_matches_stored", F.lit(True))
-    miss = bad.join(stored, cond, "left_anti").withColumn("trimmed_matches_stored", F.lit(False))
-    return hit.unionByName(miss).drop("_trimmed")
+    matching = stored.join(bad.select("_trimmed"), F.col("_key") == F.col("_trimmed"), "left_semi").distinct()
+    return bad.join(matching, F.col("_trimmed") == F.col("_key"), "left").select(
+        "file_id", "ord", "raw_value", F.col("_key").isNotNull().alias("trimmed_matches_stored")
+    )
 
 
 def malformed_vehicle_ids_at(spark: SparkSession, root: str) -> DataFrame:
-    raw = extract_raw_fields(_t(spark, root, "feed_files"), _t(spark, root, "feed_rows"))
+    raw = cells_to_fields(_t(spark, root, "feed_rows"), header_positions(_t(spark, root, "feed_files")))
     return malformed_vehicle_ids(raw, _t(spark, root, "registrations"))
 
 

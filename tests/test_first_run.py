@@ -39,3 +39,10 @@ def test_a_line_break_makes_a_key_malformed(spark):
     raw = spark.createDataFrame([(1, 0, "123\n"), (1, 1, "123")], "file_id long, ord long, dol_vehicle_id string")
     stored = spark.createDataFrame([("123",)], "dol_vehicle_id string")
     assert [tuple(r) for r in quality.malformed_vehicle_ids(raw, stored).collect()] == [(1, 0, "123\n", True)]
+
+
+def test_a_malformed_key_that_landed_twice_is_listed_once(spark):
+    raw = spark.createDataFrame([(1, 0, " 7"), (1, 0, " 7"), (1, 1, "x")], "file_id long, ord long, dol_vehicle_id string")
+    stored = spark.createDataFrame([("7",), ("7",), (None,)], "dol_vehicle_id string")
+    got = quality.malformed_vehicle_ids(raw, stored).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, " 7", True), (1, 1, "x", False)]
