@@ -12,6 +12,8 @@ bounds every validity interval.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from evfleet.functions.time import utc_wall_clock
 from evfleet.plans.feed import checked_entries, document_totals, latest_entries
 from evfleet.plans.reports import IN_STATE
 from evfleet.schema import BEV, RECORD_COLUMNS, TABLE_COLUMNS, UPDATE_COLUMNS
-from evfleet.sources.tables import read_table
+from evfleet.sources.tables import fresh_dir, read_table
 
 
 def document_status(feed_files: DataFrame, kept: DataFrame) -> DataFrame:
@@ -53,13 +55,15 @@ def accepted_kept_entries(feed_files: DataFrame, kept: DataFrame) -> DataFrame:
     return kept.join(status.select("file_id", "fetched_at"), "file_id")
 
 
-def key_versions(registrations: DataFrame, kept: DataFrame) -> DataFrame:
+def key_versions(
+    registrations: DataFrame, kept: DataFrame, columns: Sequence[str] = UPDATE_COLUMNS
+) -> DataFrame:
     """Every version of every non-NULL key, with the previous version.
 
     Columns: dol_vehicle_id, seq_ts, file_id (NULL for the stored row),
-    fetched_at, the 16 update columns, created_at (stored rows), and
-    ``prev`` (a struct of the previous version's 16 values, NULL for the
-    first version). Versions order as: stored row first, then documents by
+    fetched_at, ``columns`` (by default the 16 update columns), created_at
+    (stored rows), and ``prev`` (a struct of the previous version's values of
+    these columns, NULL for the first version). Versions order as: stored row first, then documents by
     fetched_at, then file_id.
     """
     stored = registrations.filter(F.col("dol_vehicle_id").isNotNull()).select(
@@ -67,7 +71,7 @@ def key_versions(registrations: DataFrame, kept: DataFrame) -> DataFrame:
         F.lit(0).alias("_src"),
         F.lit(None).cast("timestamp").alias("fetched_at"),
         F.lit(None).cast("long").alias("file_id"),
-        *UPDATE_COLUMNS,
+        *columns,
         "id",
         "created_at",
     )
@@ -76,12 +80,12 @@ def key_versions(registrations: DataFrame, kept: DataFrame) -> DataFrame:
         F.lit(1).alias("_src"),
         "fetched_at",
         "file_id",
-        *UPDATE_COLUMNS,
+        *columns,
         F.lit(None).cast("long").alias("id"),
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
     )
     w = Window.partitionBy("dol_vehicle_id").orderBy("_src", "fetched_at", "file_id")
-    values = F.struct(*[F.col(c) for c in UPDATE_COLUMNS])
+    values = F.struct(*[F.col(c) for c in columns])
     return stored.unionByName(loaded).select(
         "*",
         F.lag(values).over(w).alias("prev"),
@@ -113,11 +117,11 @@ def change_log(registrations: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def _feed(spark: SparkSession, root: str):
+def _feed(spark: SparkSession, root: str, columns: Sequence[str] = UPDATE_COLUMNS):
     files = read_table(spark, root, "feed_files")
     rows = read_table(spark, root, "feed_rows")
     reg = read_table(spark, root, "registrations")
-    return files, latest_entries(checked_entries(files, rows)), reg
+    return files, latest_entries(checked_entries(files, rows), columns=columns), reg
 
 
 def vehicle_change_log_at(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +258,7 @@ def county_churn(registrations: DataFrame, kept: DataFrame) -> DataFrame:
     once out of the old county and once into the new one, on the UTC day
     the document was fetched.
     """
-    versions = key_versions(registrations, kept).filter(
+    versions = key_versions(registrations, kept, ["county"]).filter(
         (F.col("_src") == 1)
         & F.col("prev").isNotNull()
         & ~F.col("prev")["county"].eqNullSafe(F.col("county"))
@@ -272,10 +276,14 @@ def county_churn(registrations: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def county_churn_at(spark: SparkSession, root: str) -> DataFrame:
-    files, kept, reg = _feed(spark, root)
+    files, kept, reg = _feed(spark, root, ["county"])
     return county_churn(reg, accepted_kept_entries(files, kept))
 
 
+#: What a vehicle's place in the monthly fleets depends on.
+FLEET_COLUMNS = ("state", "county", "ev_type")
+
+
 def county_fleet_by_month(registrations: DataFrame, kept: DataFrame, feed_files: DataFrame, state: str = IN_STATE) -> DataFrame:
     """In-state vehicles per county at the end of every month, and the change since the month before.
 
@@ -288,8 +296,8 @@ def county_fleet_by_month(registrations: DataFrame, kept: DataFrame, feed_files:
     """
     span = feed_files.agg(*(f(F.trunc(utc_wall_clock(F.col("fetched_at")), "month")) for f in (F.min, F.max))).first()
     first, last = map(F.lit, span)
-    label = ["state", "county", "ev_type"]
-    versions = key_versions(registrations, kept)
+    label = list(FLEET_COLUMNS)
+    versions = key_versions(registrations, kept, label)
     keyless = registrations.select(F.lit(None).cast("timestamp").alias("fetched_at"), "dol_vehicle_id", *label).unionByName(
         kept.select("fetched_at", "dol_vehicle_id", *label)
     )
@@ -325,5 +333,9 @@ def county_fleet_by_month(registrations: DataFrame, kept: DataFrame, feed_files:
 
 
 def county_fleet_by_month_at(spark: SparkSession, root: str) -> DataFrame:
-    files, kept, reg = _feed(spark, root)
+    files, kept, reg = _feed(spark, root, FLEET_COLUMNS)
+    # the kept entries feed three branches of the plan: compute them once
+    path = fresh_dir(spark, "fleet-entries")
+    kept.write.parquet(path)
+    kept = spark.read.schema(kept.schema).parquet(path)
     return county_fleet_by_month(reg, accepted_kept_entries(files, kept), files)
