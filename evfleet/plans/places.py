@@ -134,30 +134,38 @@ def _cell(edge: float) -> list[Column]:
     return [F.floor(x / edge) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
 
-def places_in_reach(reg: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of places at most ``radius_km`` apart: place, near, and their vehicles.
+def _edge(radius_km: float) -> float:
+    """The straight line through the earth between two places just in reach, in earth radii."""
+    return 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
 
-    Rows without coordinates on the globe are left out, the others counted by
-    place. Space is cut into cubes as wide as the straight line through the
-    earth between two places just in reach, so a place is compared only
-    with those in its own cube and the 26 around it. Cubes know no poles and no
-    180th meridian. A cube with many places is a skewed join key, which Spark splits.
-    """
+
+def counted_places(reg: DataFrame, radius_km: float) -> DataFrame:
+    """Every place on the globe with its vehicles, and the cube of space (c0, c1, c2) it lies in."""
     valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    edge = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
-    places = count_by(reg.filter(valid), PLACE, "vehicles").select(
-        F.struct(*PLACE).alias("place"), "vehicles", *(c.alias(f"c{i}") for i, c in enumerate(_cell(edge)))
+    return count_by(reg.filter(valid), PLACE, "vehicles").select(
+        F.struct(*PLACE).alias("place"), "vehicles", *(c.alias(f"c{i}") for i, c in enumerate(_cell(_edge(radius_km))))
     )
-    around = places.select("place", "vehicles", *(f"c{i}" for i in range(3)))
+
+
+def places_in_reach(places: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+    """Pairs of places at most ``radius_km`` apart: place, near, and their vehicles.
+
+    Both sides are ``counted_places``. Space is cut into cubes as wide as the
+    reach, so a place is compared only with those in its own cube and the 26
+    around it. Cubes know no poles and no 180th meridian. A cube with many
+    places is a skewed join key, which Spark splits.
+    """
+    near = others.select(F.col("place").alias("near"), F.col("vehicles").alias("near_vehicles"), "c0", "c1", "c2")
     for i in range(3):
-        around = around.withColumn(f"c{i}", F.explode(F.array(*(F.col(f"c{i}") + step for step in (-1, 0, 1)))))
-    near = places.select(F.col("place").alias("near"), F.col("vehicles").alias("near_vehicles"), "c0", "c1", "c2")
-    return around.join(near, ["c0", "c1", "c2"]).drop("c0", "c1", "c2").filter(_distance_km("place", "near") <= radius_km)
+        near = near.withColumn(f"c{i}", F.explode(F.array(*(F.col(f"c{i}") + step for step in (-1, 0, 1)))))
+    pairs = places.select("place", "vehicles", "c0", "c1", "c2").join(near, ["c0", "c1", "c2"])
+    return pairs.drop("c0", "c1", "c2").filter(_distance_km("place", "near") <= radius_km)
 
 
 def vehicles_within_reach(reg: DataFrame, radius_km: float = 25) -> DataFrame:
     """For every place: its vehicles, and those at most ``radius_km`` away, its own included."""
-    pairs = places_in_reach(reg, radius_km)
+    places = counted_places(reg, radius_km)
+    pairs = places_in_reach(places, places, radius_km)
     found = pairs.groupBy("place").agg(F.first("vehicles").alias("vehicles"), F.sum("near_vehicles").alias("reachable"))
     return found.select("place.*", "vehicles", "reachable")
 
@@ -170,23 +178,29 @@ def charging_sites(reg: DataFrame, sites: int = 20, radius_km: float = 25) -> Da
     """Places for chargers, chosen so that each adds most vehicles not yet in reach.
 
     Ties go to the smallest latitude, then longitude. Fewer than ``sites`` rows
-    come back once every vehicle has a charger within ``radius_km``. The pairs of
-    near places are computed once; each choice is one sum over them, and only
-    the chosen place reaches the driver.
+    come back once every vehicle has a charger within ``radius_km``. What each
+    place would add is summed once. A choice then takes the vehicles that it
+    covers from the places near them, so no pair of places is looked at again
+    and none is stored; only the chosen place reaches the driver.
     """
-    pairs = places_in_reach(reg, radius_km).select("place", "near", "near_vehicles").checkpoint()
+    places = counted_places(reg, radius_km).checkpoint()
+    reach = places_in_reach(places, places, radius_km).groupBy("place").agg(F.sum("near_vehicles").alias("gain"))
+    left = places.join(reach, "place").withColumn("open", F.lit(True)).checkpoint()
     chosen, covered = [], 0
     while len(chosen) < sites:
-        left = pairs
-        if chosen:
-            sited = F.col("place").isin([F.struct(*(F.lit(v).cast("decimal(9,6)").alias(k) for k, v in zip(PLACE, c[1:3]))) for c in chosen])
-            left = pairs.join(pairs.filter(sited).select("near").distinct(), "near", "left_anti")
-        gains = left.groupBy("place").agg(F.sum("near_vehicles").alias("gain"))
-        best = gains.orderBy(F.desc("gain"), "place").first()
+        best = left.filter("gain > 0").orderBy(F.desc("gain"), "place").select("place", "gain").first()
         if best is None:
             break
         covered += best.gain
         chosen.append((len(chosen) + 1, *best.place, best.gain, covered))
+        site = F.struct(*(F.lit(v).cast("decimal(9,6)").alias(k) for k, v in zip(PLACE, best.place)))
+        within = left.withColumn("_site", site).withColumn("_now", F.col("open") & (_distance_km("_site", "place") <= radius_km))
+        lost = places_in_reach(left, within.filter("_now"), radius_km).groupBy("place").agg(F.sum("near_vehicles").alias("lost"))
+        left = within.join(lost, "place", "left").select(
+            "place", "vehicles", "c0", "c1", "c2",
+            (F.col("gain") - F.coalesce("lost", F.lit(0))).alias("gain"),
+            (F.col("open") & ~F.col("_now")).alias("open"),
+        ).checkpoint()
     schema = "site int, latitude decimal(9,6), longitude decimal(9,6), newly_covered long, covered long"
     return reg.sparkSession.createDataFrame(chosen, schema)
 

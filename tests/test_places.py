@@ -150,3 +150,12 @@ def test_places_at_the_poles_and_the_180th_meridian(spark):
     assert got(places.charging_sites(frame, 4)) == sites(at, reach(at, 25), 4)
     assert got(places.charging_sites(frame, 9, 30_000)) == sites(at, reach(at, 30_000), 9)
     assert got(places.charging_sites(frame.limit(0))) == []
+
+
+def test_pairs_of_some_places_only(spark):
+    # made-up places: two close together, one far away
+    reg = table(spark, [{"latitude": Decimal(a), "longitude": Decimal(-120)} for a in ("47.0", "47.1", "47.1", "40.0")])
+    every = places.counted_places(reg, 25)
+    pairs = places.places_in_reach(every, every.filter("place.latitude = 47"), 25).collect()
+    assert sorted((float(p.place.latitude), float(p.near.latitude), p.vehicles, p.near_vehicles) for p in pairs) == [
+        (47.0, 47.0, 1, 1), (47.1, 47.0, 2, 1)]
