@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left = edges.filter("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst").distinct().checkpoint()
     levels: list[DataFrame] = []
     while True:
-        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        both = left.select(F.inline(F.array(F.struct("src", "dst"), back)))
         hooks = both.groupBy(F.col("src").alias("node")).agg(
             F.least(F.min("dst"), F.col("src")).alias("component")
         )
