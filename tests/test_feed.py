@@ -11,6 +11,7 @@ from evfleet.functions.ev_type import canonical_ev_type
 from evfleet.functions.numbers import parse_int32, parse_price
 from evfleet.functions.points import decode_point
 from evfleet.plans import feed
+from evfleet.schema import SOURCE_FIELDS
 from evfleet.sources import header
 from evfleet.sources.tables import read_table
 from tests import brute
@@ -179,3 +180,12 @@ def test_latest_entry_keeps_null_keys(spark):
 def test_latest_entry_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same_rows(feed.latest_entry_per_vehicle_at(spark, root), duckdb_rows(root, feed.LATEST_ENTRY_PER_VEHICLE_SQL))
+
+
+def test_a_point_is_parsed_once_for_each_entry(spark):
+    raw = spark.range(1).select(
+        F.lit(1).alias("file_id"), F.col("id").alias("ord"), *[F.col("id").cast("string").alias(c) for c in SOURCE_FIELDS]
+    )
+    checked = feed.check_raw_fields(raw).select("latitude", "longitude", "geocoded_column_over")
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
