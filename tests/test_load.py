@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evfleet.plans import history, load
-from evfleet.plans.feed import checked_entries, latest_entries
+from evfleet.plans.feed import checked_entries, latest_entries, latest_stored_entries
 from evfleet.sources.store import SnapshotStore, ensure_table, reset_table
 from evfleet.sources.tables import fresh_dir, read_table
 from tests.feedmaker import feed
@@ -193,3 +193,16 @@ def test_every_repeated_key_is_reported(spark):
     ensure_table(store)
     result = load.load_document(store, checked_entries(*feed(spark, [(1, T1, FIELDS, rows)])), 1, T1, on_duplicate="error")
     assert result.status == "rejected" and spark.read.parquet(result.repeated_keys).count() == 25
+
+
+def test_latest_stored_entries_count_copies_once_and_are_not_sorted(spark, sf001):
+    files, rows = read_table(spark, sf001, "feed_files"), read_table(spark, sf001, "feed_rows")
+    documents = [r.file_id for r in files.collect()]
+    expected = latest_entries(checked_entries(files, rows))
+    landed = load.landed_document_entries(files, rows.unionByName(rows.filter("ord < 50")), documents)
+    path = fresh_dir(spark, "t-stored")
+    landed.drop("raw").withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    got = latest_stored_entries(spark.read.parquet(path))
+    assert got.exceptAll(expected.select(got.columns)).count() == 0 == expected.select(got.columns).exceptAll(got).count()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
