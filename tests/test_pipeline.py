@@ -6,8 +6,11 @@ import datetime as dt
 import json
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from evfleet.__main__ import main
 from evfleet.plans import load, pipeline, quality
+from evfleet.schema import REGISTRATION_SCHEMA
 from evfleet.sources.store import SnapshotStore, ensure_table
 from evfleet.sources.tables import fresh_dir
 from tests.feedmaker import descriptors, feed
@@ -30,6 +33,21 @@ def test_refresh_stops_at_a_rejection_and_reports_only_without_one(spark, tmp_pa
     assert store.read().count() == 2
 
 
+def test_the_six_reports_share_one_reading_of_the_table(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    stored = spark.range(40).selectExpr("id", "string(id) AS dol_vehicle_id", "'King' AS county", "'WA' AS state")
+    table = stored.select(*[F.col(f.name) if f.name in stored.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in REGISTRATION_SCHEMA])
+    paths = pipeline.write_reports(table.mapInArrow(seen, REGISTRATION_SCHEMA), str(tmp_path))
+    assert read.value == 40 and len(paths) == 6
+    assert [tuple(r) for r in spark.read.parquet(paths[0]).collect()] == [("King", 40)]
+
+
 def test_recurring_refreshes_equal_one_replay(spark):
     # made-up documents for the test; the second lands two days late, the third is refused
     docs = [(1, DAYS[0], FIELDS, [("A", "King", "1", None), (None, "King", "1", None)]),
