@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,15 @@ def test_latest_stored_entries_count_copies_once_and_are_not_sorted(spark, sf001
     assert got.exceptAll(expected.select(got.columns)).count() == 0 == expected.select(got.columns).exceptAll(got).count()
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
+def test_whole_entries_are_staged_once_and_rejected_ones_go_no_further(spark):
+    # made-up documents for the test; the second has an unknown vehicle type
+    docs = [(1, T1, ["dol_vehicle_id", "county", "ev_type"], [("A", "King", None), ("A", "Pierce", None), (None, "King", None)]),
+            (2, T1, ["dol_vehicle_id", "county", "ev_type"], [("A", "King", "?")])]
+    store = SnapshotStore(spark, fresh_dir(spark, "t-staged"))
+    ensure_table(store)
+    load.replay_documents(store, *feed(spark, docs))
+    staged = [spark.read.parquet(path) for path in glob.glob(f"{store.root.removeprefix('file:')}/_staged/*")]
+    assert [table.count() for table in staged if "county" in table.columns] == [4]
+    assert sorted((r.id, r.county) for r in store.read().collect()) == [(1, "Pierce"), (3, "King")]
